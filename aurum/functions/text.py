@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,10 +52,7 @@ def similarity(a: Column, key: str) -> Column:
     )
 
 
-def _nfc_lower_collapse(names):
-    import unicodedata
-
-    import pandas as pd
+def _nfc_lower_collapse(names: pd.Series) -> pd.Series:
 
     def fold(x):
         if x is None:
@@ -70,7 +70,4 @@ def fold_name(c: Column) -> Column:
     Spark has no Unicode normalisation function, so this is an Arrow-batched
     pandas UDF; apply it to distinct names only.
     """
-    return _FOLD(c)
-
-
-_FOLD = F.pandas_udf(_nfc_lower_collapse, "string")
+    return F.pandas_udf(_nfc_lower_collapse, "string")(c)

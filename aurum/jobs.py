@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum import schemas as S
-from aurum.functions import parse, products
-from aurum.operators import branches, dimensions, flat, nested
+from aurum.functions import parse, products, text
+from aurum.operators import branches, dimensions, flat, nested, reports
 from aurum.plans import loads
 from aurum.plans.warehouse import Warehouse, shared_scratch
 from aurum.sources.tables import Tables
@@ -294,3 +294,185 @@ def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, results = run_full_load(spark, tables_dir)
     ids = [r.load_id for r in results]
     return wh.read_table("reports", "load_report").filter(F.col("load_id").isin(ids)).drop("load_id")
+
+
+# ---------------------------------------------------------------------------
+# Reports over the loaded star
+# ---------------------------------------------------------------------------
+
+
+def loaded_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of a full load (flat, then nested) with their attributes."""
+    wh, results = run_full_load(spark, tables_dir)
+    return _star(wh, results)
+
+
+def daily_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price statistics per source, product and place."""
+    return reports.daily_price_summary(loaded_star(spark, tables_dir))
+
+
+def price_change_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of the mean sell price per source, product and place."""
+    return reports.price_change_daily(reports.daily_price_summary(loaded_star(spark, tables_dir)))
+
+
+def latest_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest quoted prices per source, product and place."""
+    return reports.latest_quote(loaded_star(spark, tables_dir))
+
+
+def location_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of loaded facts per place within each source."""
+    return reports.location_share(loaded_star(spark, tables_dir))
+
+
+def source_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sell price gap between the nested and the flat source."""
+    return reports.source_price_gap(loaded_star(spark, tables_dir))
+
+
+def monthly_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate monthly median and 90th percentile of sell price per product."""
+    return reports.monthly_price_quantiles(loaded_star(spark, tables_dir))
+
+
+def product_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing quote days per source and product."""
+    return reports.product_day_gaps(loaded_star(spark, tables_dir))
+
+
+def product_spread_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five products by mean spread per month."""
+    return reports.product_spread_ranking(loaded_star(spark, tables_dir))
+
+
+def monthly_region_category_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean prices per region and product category."""
+    return reports.monthly_region_category_prices(loaded_star(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reports over the inputs
+# ---------------------------------------------------------------------------
+
+
+def _flat_accepted(t: Tables) -> DataFrame:
+    return flat.accepted(flat.validate(t.flat()))
+
+
+def _nested_accepted(t: Tables) -> DataFrame:
+    return nested.accepted(nested.validate(nested.flatten(t.nested())))
+
+
+def daily_branch_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted flat rows and distinct quoting branches per day."""
+    return reports.daily_branch_count(_flat_accepted(Tables(spark, tables_dir)))
+
+
+def flat_quote_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-crawled flat quotes collapsed to one per day, branch and product."""
+    return reports.flat_quote_dedupe(_flat_accepted(Tables(spark, tables_dir)))
+
+
+def zero_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested points kept with a zero price, per branch and product."""
+    return reports.zero_price_points(_nested_accepted(Tables(spark, tables_dir)))
+
+
+def hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested points per quote hour, with the noon defaults counted apart."""
+    return reports.hour_profile(_nested_accepted(Tables(spark, tables_dir)))
+
+
+def location_dim_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or contradictory members of the location dimension."""
+    return reports.location_dim_anomalies(Tables(spark, tables_dir).dim("location"))
+
+
+def type_dim_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product members whose stored purity or category disagree with the rules."""
+    dim = Tables(spark, tables_dir).dim("type")
+    r = products.with_rules(dim, "type_name", "expected_purity", "expected_category")
+    differs = ~F.col("purity").eqNullSafe(F.col("expected_purity")) | ~F.col("category").eqNullSafe(
+        F.col("expected_category")
+    )
+    return r.filter(differs).select("id", "type_name", "purity", "expected_purity", "category", "expected_category")
+
+
+def _needed_grains(t: Tables) -> DataFrame:
+    f = dimensions.time_grains(_flat_accepted(t))
+    n = dimensions.time_grains(_nested_accepted(t))
+    return f.unionByName(n).distinct()
+
+
+def time_dim_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Needed time grains per month: already in the time dimension, or missing."""
+    t = Tables(spark, tables_dir)
+    keys = ["day", "month", "year", "hour"]
+    held = t.dim("time").select(*keys).distinct().withColumn("_held", F.lit(True))
+    g = _needed_grains(t).join(held, keys, "left")
+    return g.groupBy("year", "month").agg(
+        F.count("*").alias("needed"),
+        F.count_if(F.col("_held").isNotNull()).alias("present"),
+    ).select("year", "month", "needed", "present", (F.col("needed") - F.col("present")).alias("missing"))
+
+
+def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names equal up to case, Unicode form and white space."""
+    t = Tables(spark, tables_dir)
+    rows = (
+        _flat_accepted(t).select("type_name").unionByName(_nested_accepted(t).select("type_name"))
+    ).groupBy("type_name").agg(F.count("*").alias("rows"))
+    names = rows.select("type_name").unionByName(t.dim("type").select("type_name")).distinct()
+    names = names.filter(F.col("type_name").isNotNull())
+    folded = names.withColumn("folded", text.fold_name(F.col("type_name")))
+    counted = folded.join(rows, "type_name", "left")
+    g = counted.groupBy("folded").agg(
+        F.count("*").alias("variants"),
+        F.array_sort(F.collect_list("type_name")).alias("names"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+    )
+    return g.filter(F.col("variants") >= 2)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.col("branch_name").alias("branch_raw")).agg(F.count("*").alias("rows"))
+
+
+def unmatched_branch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch texts of accepted rows that resolve to no city, per load."""
+    t = Tables(spark, tables_dir)
+    fc = _counted(_flat_accepted(t))
+    fp = branches.flat_places(fc).select("branch_raw", "city", "region")
+    nc = _counted(_nested_accepted(t))
+    np_ = branches.nested_places(nc).select("branch_raw", "city", "region")
+    out = []
+    for load, counts, places_ in (("flat", fc, fp), ("nested", nc, np_)):
+        j = counts.join(places_, counts["branch_raw"].eqNullSafe(places_["branch_raw"])).drop(places_["branch_raw"])
+        out.append(
+            j.filter(F.col("city") == S.UNKNOWN).select(F.lit(load).alias("load"), "branch_raw", "region", "rows")
+        )
+    return out[0].unionByName(out[1])
+
+
+def branch_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch texts the flat and the nested rule place differently."""
+    t = Tables(spark, tables_dir)
+    names = (
+        t.flat().select(F.col("payload.BranchName").alias("branch_raw"))
+        .unionByName(_nested_branch_names(t))
+        .filter(F.col("branch_raw").isNotNull())
+        .distinct()
+    )
+    f = branches.flat_places(names).select(
+        "branch_raw", F.col("city").alias("flat_city"), F.col("region").alias("flat_region")
+    )
+    n = branches.nested_places(names).select(
+        "branch_raw", F.col("city").alias("nested_city"), F.col("region").alias("nested_region"), "score"
+    )
+    n = f.join(n, "branch_raw").select(
+        "branch_raw", "flat_city", "flat_region", "nested_city", "nested_region", "score"
+    )
+    differs = (F.col("flat_city") != F.col("nested_city")) | (F.col("flat_region") != F.col("nested_region"))
+    return n.filter(differs)
