@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from aurum import schemas as S
 from aurum.functions import parse, products, text
-from aurum.operators import branches, dimensions, flat, nested, reports
-from aurum.plans import loads
+from aurum.operators import branches, dimensions, flat, nested, replies, reports
+from aurum.plans import crawl, loads
 from aurum.plans.warehouse import Warehouse, shared_scratch
 from aurum.sources.tables import Tables
 
@@ -476,3 +476,102 @@ def branch_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     differs = (F.col("flat_city") != F.col("nested_city")) | (F.col("flat_region") != F.col("nested_region"))
     return n.filter(differs)
+
+
+# ---------------------------------------------------------------------------
+# Crawl over the fetch log
+# ---------------------------------------------------------------------------
+
+
+def _checked(t: Tables) -> DataFrame:
+    return replies.with_checks(replies.distinct_replies(t.replies()))
+
+
+def log_end(replies_df: DataFrame):
+    """Latest requested day of the fetch log: the end day of a run over it."""
+    return replies_df.agg(F.max(parse.flat_date(F.col("date")))).first()[0]
+
+
+def reply_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed replies (bad status or non-JSON body), written and read back."""
+    t = Tables(spark, tables_dir)
+    root = shared_scratch(spark)
+    replies.quarantine(_checked(t)).write.parquet(f"{root}/reply_quarantine")
+    return spark.read.parquet(f"{root}/reply_quarantine")
+
+
+def reply_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price records of every good reply."""
+    return replies.records(_checked(Tables(spark, tables_dir))).select(*replies.RECORD_COLUMNS)
+
+
+def reply_record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picked type, buy and sell of each distinct record text."""
+    recs = replies.records(_checked(Tables(spark, tables_dir)))
+    return recs.select(F.col("payload").alias("record"), "type", "buy", "sell").dropDuplicates(["record"])
+
+
+def reply_key_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per set of field names of the quote service."""
+    return replies.key_sets(replies.records(_checked(Tables(spark, tables_dir))))
+
+
+def endpoint_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch outcomes, retries, late fetches and unfetched days per endpoint."""
+    return replies.fetch_health(_checked(Tables(spark, tables_dir)))
+
+
+def checkpoint_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last successful day per endpoint from the saved crawl progress."""
+    t = Tables(spark, tables_dir)
+    return crawl.read_checkpoints(t.checkpoints(), t.replies())
+
+
+def crawl_plan(spark: SparkSession, tables_dir: str, end=None, days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """Days each endpoint must fetch up to ``end`` (default: the log's last day)."""
+    t = Tables(spark, tables_dir)
+    end = crawl.resolve_end(end if end is not None else log_end(t.replies()))
+    return crawl.plan(crawl.read_checkpoints(t.checkpoints(), t.replies()), end, days)
+
+
+def _status(t: Tables, end, days: int):
+    end = crawl.resolve_end(end if end is not None else log_end(t.replies()))
+    last = crawl.read_checkpoints(t.checkpoints(), t.replies())
+    status = crawl.day_status(crawl.plan(last, end, days), crawl.reply_days(_checked(t)))
+    return last, status, end
+
+
+def crawl_day_status(spark: SparkSession, tables_dir: str, end=None, days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """Status of each planned day: done, not_json, failed or never_fetched."""
+    _, status, _ = _status(Tables(spark, tables_dir), end, days)
+    return status.drop("chosen_reply_id")
+
+
+def checkpoint_advance(spark: SparkSession, tables_dir: str, end=None, days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """New checkpoint per endpoint after a run over the fetch log."""
+    last, status, end = _status(Tables(spark, tables_dir), end, days)
+    return crawl.advance(last, status, end)
+
+
+def new_crawl_store(spark: SparkSession, t: Tables) -> crawl.CrawlStore:
+    return crawl.CrawlStore(spark, shared_scratch(spark), initial_checkpoints=t.checkpoints())
+
+
+def reply_crawl_load(spark: SparkSession, tables_dir: str, end=None, days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """One crawl run into a fresh record folder; the records it appended."""
+    t = Tables(spark, tables_dir)
+    end = end if end is not None else log_end(t.replies())
+    store = new_crawl_store(spark, t)
+    return crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=days))
+
+
+def crawl_resume_after_stop(spark: SparkSession, tables_dir: str, end=None, days: int = crawl.DEFAULT_DAYS,
+                            stop_after: str = "records") -> DataFrame:
+    """A run stopped after committing ``stop_after``, then a full rerun; the
+    record folder afterwards."""
+    t = Tables(spark, tables_dir)
+    end = end if end is not None else log_end(t.replies())
+    store = new_crawl_store(spark, t)
+    crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=days, stop_after=stop_after))
+    crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=days))
+    return store.records().select(*replies.RECORD_COLUMNS)
