@@ -15,6 +15,8 @@ from aurum import schemas as S
 from aurum.functions import parse, products, text
 from aurum.operators import branches, dimensions, flat, nested, replies, reports
 from aurum.plans import crawl, loads
+from aurum.sinks import records as record_files
+from aurum.streaming import loads as streaming
 from aurum.plans.warehouse import Warehouse, shared_scratch
 from aurum.sources.tables import Tables
 
@@ -575,3 +577,115 @@ def crawl_resume_after_stop(spark: SparkSession, tables_dir: str, end=None, days
     crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=days, stop_after=stop_after))
     crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=days))
     return store.records().select(*replies.RECORD_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Record folders and the crawl-to-warehouse chain
+# ---------------------------------------------------------------------------
+
+
+def record_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl records written as CSV with a header and read back."""
+    recs = reply_flatten(spark, tables_dir).select(*record_files.RECORD_FIELDS)
+    path = f"{shared_scratch(spark)}/records_csv"
+    record_files.append_csv(recs, path)
+    return record_files.read_csv(spark, path)
+
+
+def record_json_append(spark: SparkSession, tables_dir: str, cut=None) -> DataFrame:
+    """Records of days up to ``cut`` appended, then those of later days, to one
+    JSON record folder; the folder read back.  The default cut is the middle
+    day of the requested-day span."""
+    recs = reply_flatten(spark, tables_dir)
+    day = parse.flat_date(F.col("date"))
+    if cut is None:
+        lo, hi = recs.agg(F.min(day), F.max(day)).first()
+        cut = lo + (hi - lo) / 2 if lo is not None else None
+    path = f"{shared_scratch(spark)}/records_json"
+    first = day <= F.lit(cut) if cut is not None else F.lit(True)
+    record_files.append_json(recs.filter(first), path)
+    record_files.append_json(recs.filter(~first | day.isNull()), path)
+    return record_files.read_json(spark, path)
+
+
+def records_as_quotes(records_df: DataFrame) -> DataFrame:
+    """Crawl records as flat quote rows: payload parsed into the service record."""
+    return records_df.select(
+        "date", "type", "buy", "sell", F.from_json("payload", S.PAYLOAD).alias("payload")
+    )
+
+
+def records_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl run, then its appended records loaded through the flat star load."""
+    t = Tables(spark, tables_dir)
+    store = new_crawl_store(spark, t)
+    appended = crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=log_end(t.replies())))
+    wh = new_warehouse(spark, tables_dir)
+    return _star(wh, [loads.flat_load(wh, records_as_quotes(appended))])
+
+
+def incremental_flat_load(spark: SparkSession, tables_dir: str, end=None, split=None) -> DataFrame:
+    """Flat quotes loaded in two incremental runs: days up to ``split``, then
+    days after it up to ``end`` (defaults: the middle and the last accepted
+    day).  Each run moves the load mark; the facts of both runs."""
+    t = Tables(spark, tables_dir)
+    days = flat.validate(t.flat()).filter(F.col("reason").isNull())
+    lo, hi = days.agg(F.min("date_time"), F.max("date_time")).first()
+    end = end or hi
+    split = split or (lo + (hi - lo) / 2 if lo is not None else None)
+    wh = new_warehouse(spark, tables_dir)
+    r1 = loads.incremental_flat_load(wh, t.flat(), split)
+    r2 = loads.incremental_flat_load(wh, t.flat(), end)
+    return _star(wh, [r1, r2])
+
+
+# ---------------------------------------------------------------------------
+# Streaming loads
+# ---------------------------------------------------------------------------
+
+
+def _stream_twice(spark: SparkSession, tables_dir: str, table: str, run) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    wh = new_warehouse(spark, tables_dir)
+    ckpt = f"{wh.root}/_stream/{table}"
+    glob = f"{table}.parquet"
+    run(spark, wh, tables_dir, ckpt, file_glob=glob)
+    # A restart with no new file commits nothing.
+    run(spark, wh, tables_dir, ckpt, file_glob=glob)
+    return wh.star()
+
+
+def resumable_flat_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat quote files loaded by a stream, then the stream restarted."""
+    return _stream_twice(spark, tables_dir, "price_records", streaming.stream_flat_load)
+
+
+def flat_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat quote rows loaded into the star as a stream."""
+    return _stream_twice(spark, tables_dir, "price_records", streaming.stream_flat_load)
+
+
+def resumable_nested_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested document files loaded by a stream, then the stream restarted."""
+    return _stream_twice(spark, tables_dir, "price_docs", streaming.stream_nested_load)
+
+
+def reply_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch log ingested as a stream; records of each done day's chosen reply.
+
+    The final checkpoints (every requested day planned) are written to
+    ``<root>/checkpoints``.
+    """
+    t = Tables(spark, tables_dir)
+    root = shared_scratch(spark)
+    streaming.stream_reply_ingest(spark, tables_dir, root, file_glob="service_replies.parquet")
+    streaming.stream_reply_ingest(spark, tables_dir, root, file_glob="service_replies.parquet")
+    days = streaming.ingested_days(spark, root)
+    last = crawl.read_checkpoints(t.checkpoints(), t.replies())
+    end = log_end(t.replies())
+    first = days.agg(F.min("day")).first()[0]
+    span = (end - first).days + 1 if first is not None and end is not None else 1
+    status = crawl.day_status(crawl.plan(last, end, span), days)
+    store = crawl.CrawlStore(spark, root)
+    store.save_checkpoints(crawl.advance(last, status, end))
+    return streaming.ingested_records(spark, root)

@@ -9,10 +9,12 @@ only orchestrates; no row passes through it.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -208,3 +210,28 @@ def full_load(wh: Warehouse, raw_flat: DataFrame, docs: DataFrame, opts: LoadOpt
     f_opts = LoadOptions(**{**opts.__dict__, "load_id": f"{base}-flat"})
     n_opts = LoadOptions(**{**opts.__dict__, "load_id": f"{base}-nested"})
     return [flat_load(wh, raw_flat, f_opts), nested_load(wh, docs, n_opts)]
+
+
+def load_mark(wh: Warehouse, name: str = FLAT_LOAD):
+    """Last loaded day of the incremental load ``name`` (None before the first run)."""
+    try:
+        marks = wh.read_table("marks", name)
+    except AnalysisException:
+        return None
+    row = marks.agg(F.max_by("mark", "version")).first()
+    return row[0] if row else None
+
+
+def incremental_flat_load(wh: Warehouse, raw: DataFrame, end: dt.date, last_loaded=None,
+                          opts: LoadOptions | None = None) -> LoadResult:
+    """Load flat quotes of the days after the load mark up to ``end``, then
+    move the mark to ``end``.  The mark is stored only after the facts are
+    committed, so a failed run leaves it where it was."""
+    last = load_mark(wh) if last_loaded is None else last_loaded
+    base = opts or LoadOptions()
+    o = LoadOptions(**{**base.__dict__, "after": last, "until": end})
+    result = flat_load(wh, raw, o)
+    version = time.time_ns()
+    mark = wh.spark.createDataFrame([(end, version)], "mark date, version long")
+    wh.write_table("marks", FLAT_LOAD, mark.coalesce(1))
+    return result
