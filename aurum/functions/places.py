@@ -19,14 +19,20 @@ def _place(city: str, region: str) -> Column:
 def contains_place(norm: Column) -> Column:
     """struct(city, region) of the first place key contained in ``norm``.
 
-    Keys are tried in declared order; no key gives (Unknown, Unknown).
+    Keys are tried in declared order; no key gives (Unknown, Unknown).  The
+    keys are a literal array searched by a higher-order function, which
+    keeps the generated code small.
     """
-    rule = None
-    for _, key, city, region in S.PLACES:
-        hit = norm.contains(key)
-        val = _place(city, region)
-        rule = F.when(hit, val) if rule is None else rule.when(hit, val)
-    return rule.otherwise(_place(S.UNKNOWN, S.UNKNOWN))
+    keys = F.array(
+        *[
+            F.struct(F.lit(key).alias("key"), F.lit(city).alias("city"), F.lit(region).alias("region"))
+            for _, key, city, region in S.PLACES
+        ]
+    )
+    hit = F.get(F.filter(keys, lambda k: norm.contains(k["key"])), 0)
+    return F.when(hit.isNull(), _place(S.UNKNOWN, S.UNKNOWN)).otherwise(
+        F.struct(hit["city"].alias("city"), hit["region"].alias("region"))
+    )
 
 
 def best_place(norm: Column) -> Column:
