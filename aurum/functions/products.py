@@ -74,3 +74,23 @@ def with_rules(df: DataFrame, name_col: str = "type_name", purity_col: str = "pu
     """Add purity and category of ``name_col``."""
     low = F.lower(F.col(name_col))
     return df.withColumn(purity_col, purity(low)).withColumn(category_col, category(low))
+
+
+# Reference SQL (DuckDB dialect) of the category rule over every product
+# name of the inputs, for tests.
+TYPE_CATEGORY_SQL = """
+WITH names AS (
+  SELECT payload.TypeName AS type_name FROM price_records
+  UNION SELECT g.gt.name FROM price_docs d, unnest(d.data.locations) AS l(loc), unnest(l.loc.gold_type) AS g(gt)
+  UNION SELECT type_name FROM gold_type_dim
+)
+SELECT type_name,
+  CASE WHEN type_name IS NULL THEN 'toher'
+       WHEN contains(lower(type_name), 'sjc') AND (contains(lower(type_name), '1l')
+            OR contains(lower(type_name), '10l') OR contains(lower(type_name), 'kg')) THEN 'gold_bar'
+       WHEN contains(lower(type_name), 'nhẫn') OR contains(lower(type_name), 'chỉ') THEN 'ring'
+       WHEN contains(lower(type_name), 'nữ trang') OR contains(lower(type_name), 'trang sức')
+            OR contains(lower(type_name), 'pnj') OR contains(lower(type_name), 'doji') THEN 'jewelry'
+       ELSE 'other' END AS category
+FROM names
+"""

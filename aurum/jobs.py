@@ -121,11 +121,16 @@ def nested_reject(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _nested_product_names(t: Tables) -> DataFrame:
+    loc = t.nested().select(F.explode("data.locations").alias("loc"))
+    return loc.select(F.explode("loc.gold_type").alias("g")).select(F.col("g.name").alias("type_name"))
+
+
 def product_names(t: Tables) -> DataFrame:
     """Distinct product names of both feeds and the product dimension."""
     names = (
         t.flat().select(F.col("payload.TypeName").alias("type_name"))
-        .unionByName(nested.flatten(t.nested()).select("type_name"))
+        .unionByName(_nested_product_names(t))
         .unionByName(t.dim("type").select("type_name"))
     )
     return names.distinct()

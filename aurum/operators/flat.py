@@ -68,3 +68,41 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reason").isNotNull()).select(
         "date", "type", "buy", "sell", "branch_name", "type_name", "reason"
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables, for tests: the same
+# rules stated a second way.
+_TRIMMED = r"regexp_replace(regexp_replace(replace({c}, ',', ''), '^[\x00-\x20]+', ''), '[\x00-\x20]+$', '')"
+_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_PRICE = (
+    "CASE WHEN regexp_full_match(" + _TRIMMED + ", " + _NUMBER + ") THEN TRY_CAST(" + _TRIMMED + " AS DOUBLE) END"
+)
+_DAY = """CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+      AND TRY_CAST(substr({c}, 1, 2) AS INT) BETWEEN 1 AND 31
+      AND TRY_CAST(substr({c}, 4, 2) AS INT) BETWEEN 1 AND 12
+      AND TRY_CAST(substr({c}, 7, 4) AS INT) >= 1
+    THEN make_date(TRY_CAST(substr({c}, 7, 4) AS INT), TRY_CAST(substr({c}, 4, 2) AS INT), 1)
+      + CAST(least(TRY_CAST(substr({c}, 1, 2) AS INT),
+               day(last_day(make_date(TRY_CAST(substr({c}, 7, 4) AS INT), TRY_CAST(substr({c}, 4, 2) AS INT), 1)))) - 1 AS INTEGER)
+    END"""
+
+FLAT_PRICE_PARSE_SQL = f"""
+SELECT raw, {_PRICE.format(c="raw")} AS value
+FROM (SELECT buy AS raw FROM price_records UNION SELECT sell FROM price_records) t
+WHERE raw IS NOT NULL
+"""
+
+FLAT_DATE_PARSE_SQL = f"""
+SELECT raw, {_DAY.format(c="raw")} AS value
+FROM (SELECT DISTINCT date AS raw FROM price_records WHERE date IS NOT NULL) t
+"""
+
+FLAT_ACCEPT_SQL = f"""
+SELECT date_time, 12 AS hour, type_name, branch_name, buy_value * 1000 AS buy_price, sell_value * 1000 AS sell_price
+FROM (
+  SELECT {_DAY.format(c="date")} AS date_time, payload.TypeName AS type_name, payload.BranchName AS branch_name,
+         {_PRICE.format(c="buy")} AS buy_value, {_PRICE.format(c="sell")} AS sell_value
+  FROM price_records
+) t
+WHERE date_time IS NOT NULL AND buy_value IS NOT NULL AND sell_value IS NOT NULL
+"""

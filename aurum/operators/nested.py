@@ -74,3 +74,24 @@ def accepted(validated: DataFrame) -> DataFrame:
 
 def rejected(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reason").isNotNull()).select(*POINT_COLUMNS, "reason")
+
+
+# Reference SQL (DuckDB dialect) over the input tables, for tests.
+NESTED_FLATTEN_SQL = """
+SELECT d.date AS date_raw, l.loc.name AS branch_name, g.gt.name AS type_name,
+       p.pt.gia_mua AS buy_raw, p.pt.gia_ban AS sell_raw, p.pt.updated_at AS updated_at
+FROM price_docs d, unnest(d.data.locations) AS l(loc), unnest(l.loc.gold_type) AS g(gt), unnest(g.gt.data) AS p(pt)
+"""
+
+NESTED_DATE_PARSE_SQL = """
+SELECT raw,
+  CASE WHEN regexp_full_match(raw, '[0-9]{8}')
+        AND TRY_CAST(substr(raw, 5, 2) AS INT) BETWEEN 1 AND 12
+        AND TRY_CAST(substr(raw, 7, 2) AS INT) BETWEEN 1 AND 31
+        AND TRY_CAST(substr(raw, 1, 4) AS INT) >= 1
+    THEN make_date(TRY_CAST(substr(raw, 1, 4) AS INT), TRY_CAST(substr(raw, 5, 2) AS INT), 1)
+      + CAST(least(TRY_CAST(substr(raw, 7, 2) AS INT),
+               day(last_day(make_date(TRY_CAST(substr(raw, 1, 4) AS INT), TRY_CAST(substr(raw, 5, 2) AS INT), 1)))) - 1 AS INTEGER)
+  END AS value
+FROM (SELECT DISTINCT date AS raw FROM price_docs WHERE date IS NOT NULL) t
+"""

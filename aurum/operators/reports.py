@@ -262,3 +262,15 @@ def location_dim_anomalies(dim: DataFrame) -> DataFrame:
     )
     multi = dim.join(cities, "city").select("id", "city", "region", F.lit("city_in_regions").alias("kind"), "n")
     return rep.unionByName(multi).select("id", "city", "region", "kind", F.col("n").cast("long"))
+
+
+# Reference SQL (DuckDB dialect) for tests.
+LOCATION_DIM_ANOMALIES_SQL = """
+SELECT id, city, region, 'repeated_pair' AS kind, n
+FROM (SELECT *, count(*) OVER (PARTITION BY city, region) AS n FROM location_dim) t WHERE n > 1
+UNION ALL
+SELECT l.id, l.city, l.region, 'city_in_regions', c.n
+FROM location_dim l JOIN (
+  SELECT city, count(DISTINCT region) AS n FROM location_dim WHERE city <> 'Unknown' GROUP BY city HAVING count(DISTINCT region) > 1
+) c USING (city)
+"""
