@@ -40,18 +40,13 @@ def nested_places(names: DataFrame, col: str = "branch_raw", min_similarity: flo
     )
 
 
-def with_flat_place(rows: DataFrame, col: str = "branch_name") -> DataFrame:
-    """Add city and region of the flat rule to every row (inline, no join)."""
-    rows = rows.withColumn("_norm", text.flat_branch_norm(F.col(col)))
-    rows = rows.withColumn("_p", places.contains_place(F.col("_norm")))
-    return rows.withColumn("city", F.col("_p.city")).withColumn("region", F.col("_p.region")).drop("_p", "_norm")
+def with_place(rows: DataFrame, place_map: DataFrame, col: str = "branch_name") -> DataFrame:
+    """Join city and region back by raw name (NULL-safe).
 
-
-def with_nested_place(rows: DataFrame, place_map: DataFrame, col: str = "branch_name") -> DataFrame:
-    """Join city and region of the nested rule back by raw name (NULL-safe).
-
-    ``place_map`` is the per-distinct-name result of :func:`nested_places`;
-    it holds one row per distinct name, so the join keeps every row once.
+    ``place_map`` is a per-distinct-name result of :func:`flat_places` or
+    :func:`nested_places`; it holds one row per distinct name, so the join
+    keeps every row once.  The map is small next to the rows, so the
+    optimizer broadcasts it when its measured size allows.
     """
     m = place_map.select(
         F.col("branch_raw").alias("_br"), F.col("city"), F.col("region")

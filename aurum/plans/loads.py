@@ -148,7 +148,8 @@ def flat_load(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) ->
     validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.write_table("quarantine", FLAT_LOAD, flat.rejected(validated).withColumn("load_id", F.lit(opts.load_id)))
-        accepted = branches.with_flat_place(flat.accepted(validated))
+        acc = flat.accepted(validated)
+        accepted = branches.with_place(acc, flat_place_map(wh, acc))
         source = opts.flat_source
         _maintain_dims(wh, accepted, source, update_source=True)
         _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
@@ -168,6 +169,16 @@ def _in_range_cond(opts: LoadOptions):
     return cond
 
 
+def flat_place_map(wh: Warehouse, accepted: DataFrame) -> DataFrame:
+    """Place of every distinct branch name of ``accepted`` by the flat rule, staged.
+
+    The 66-key search runs once per distinct name; the facts only join the
+    small staged map.
+    """
+    names = accepted.select(F.col("branch_name").alias("branch_raw")).distinct()
+    return wh.stage("flat_places", branches.flat_places(names))
+
+
 def nested_place_map(wh: Warehouse, accepted: DataFrame, min_similarity: float) -> DataFrame:
     """Place of every distinct branch name of ``accepted``, staged.
 
@@ -191,7 +202,7 @@ def nested_load(wh: Warehouse, docs: DataFrame, opts: LoadOptions | None = None)
         )
         acc = nested.accepted(validated)
         place_map = nested_place_map(wh, acc, opts.min_similarity)
-        accepted = branches.with_nested_place(acc, place_map)
+        accepted = branches.with_place(acc, place_map)
         source = opts.nested_source
         _maintain_dims(wh, accepted, source, update_source=False)
         _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)

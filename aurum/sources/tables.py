@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 from aurum import schemas as S
 
 
-def read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` in ``fmt`` with ``schema``; no inference pass."""
+def _read(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
@@ -33,6 +32,24 @@ def read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A file with a single row group (or a multi-line JSON file) is read by
+    one task, and every narrow step after it would run in that task too.
+    Large inputs already split into many tasks and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` in ``fmt`` with ``schema``; no inference pass."""
+    return spread(_read(spark, path, schema, fmt))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
