@@ -13,7 +13,6 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -145,18 +144,17 @@ def flat_load(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) ->
         # Rows of other days (or of no valid day) are neither loaded nor
         # rejected by a ranged run.
         validated = validated.filter(F.col("date_time").isNotNull() & _in_range_cond(opts))
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.write_table("quarantine", FLAT_LOAD, flat.rejected(validated).withColumn("load_id", F.lit(opts.load_id)))
-        acc = flat.accepted(validated)
-        accepted = branches.with_place(acc, flat_place_map(wh, acc))
-        source = opts.flat_source
-        _maintain_dims(wh, accepted, source, update_source=True)
-        _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
-        report = _report(validated, source[0], zero=False)
-        wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
-    finally:
-        validated.unpersist()
+    wh.write_table("quarantine", FLAT_LOAD, flat.rejected(validated).withColumn("load_id", F.lit(opts.load_id)))
+    # Accepted rows are staged once in the shared folder: dimensions and
+    # facts read them several times, and the staged copy survives the loss
+    # of an executor without recomputing the scan.
+    acc = wh.stage("flat_accepted", flat.accepted(validated))
+    accepted = branches.with_place(acc, flat_place_map(wh, acc))
+    source = opts.flat_source
+    _maintain_dims(wh, accepted, source, update_source=True)
+    _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
+    report = _report(validated, source[0], zero=False)
+    wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
     return LoadResult(opts.load_id, source[0], report)
 
 
@@ -195,21 +193,15 @@ def nested_load(wh: Warehouse, docs: DataFrame, opts: LoadOptions | None = None)
     validated = nested.validate(nested.flatten(docs))
     if opts.after or opts.until:
         validated = validated.filter(F.col("date_time").isNotNull() & _in_range_cond(opts))
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.write_table(
-            "quarantine", NESTED_LOAD, nested.rejected(validated).withColumn("load_id", F.lit(opts.load_id))
-        )
-        acc = nested.accepted(validated)
-        place_map = nested_place_map(wh, acc, opts.min_similarity)
-        accepted = branches.with_place(acc, place_map)
-        source = opts.nested_source
-        _maintain_dims(wh, accepted, source, update_source=False)
-        _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
-        report = _report(validated, source[0], zero=True)
-        wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
-    finally:
-        validated.unpersist()
+    wh.write_table("quarantine", NESTED_LOAD, nested.rejected(validated).withColumn("load_id", F.lit(opts.load_id)))
+    acc = wh.stage("nested_accepted", nested.accepted(validated))
+    place_map = nested_place_map(wh, acc, opts.min_similarity)
+    accepted = branches.with_place(acc, place_map)
+    source = opts.nested_source
+    _maintain_dims(wh, accepted, source, update_source=False)
+    _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
+    report = _report(validated, source[0], zero=True)
+    wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
     return LoadResult(opts.load_id, source[0], report)
 
 
