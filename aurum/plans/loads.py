@@ -122,16 +122,24 @@ def _append(wh: Warehouse, facts: DataFrame, opts: LoadOptions) -> None:
     wh.append_facts(facts)
 
 
-def _report(validated: DataFrame, source_name: str, zero: bool) -> DataFrame:
-    outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
-    if zero:
-        outcome = F.when(F.col("reason") == "overflow", F.lit("bad_price")).otherwise(outcome)
-        zero_price = F.col("reason").isNull() & ((F.col("buy_price") == 0) | (F.col("sell_price") == 0))
-    else:
-        zero_price = F.lit(False)
+def _report(wh: Warehouse, load: str, accepted: DataFrame, source_name: str, opts: LoadOptions,
+            zero: bool) -> DataFrame:
+    """Rows per outcome of one load, from its written quarantine and its
+    staged accepted rows; the input is not scanned again.
+
+    A nested price that overflows counts as 'bad_price'.  zero_price counts
+    accepted nested rows with a zero buy or sell price (0 for flat rows).
+    """
+    q = wh.read_table("quarantine", load).filter(F.col("load_id") == opts.load_id)
+    reason = F.when(F.col("reason") == "overflow", F.lit("bad_price")).otherwise(F.col("reason"))
+    rejected = q.groupBy(reason.alias("outcome")).agg(F.count("*").alias("n"), F.lit(0).cast("long").alias("zero_price"))
+    zero_price = (F.col("buy_price") == 0) | (F.col("sell_price") == 0) if zero else F.lit(False)
+    acc = accepted.agg(F.count("*").alias("n"), F.count_if(zero_price).alias("zero_price")).select(
+        F.lit("accepted").alias("outcome"), "n", "zero_price"
+    )
     return (
-        validated.groupBy(outcome.alias("outcome"))
-        .agg(F.count("*").alias("n"), F.count_if(zero_price).alias("zero_price"))
+        acc.unionByName(rejected)
+        .filter(F.col("n") > 0)
         .select(F.lit(source_name).alias("source_name"), "outcome", "n", "zero_price")
     )
 
@@ -153,7 +161,7 @@ def flat_load(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) ->
     source = opts.flat_source
     _maintain_dims(wh, accepted, source, update_source=True)
     _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
-    report = _report(validated, source[0], zero=False)
+    report = _report(wh, FLAT_LOAD, acc, source[0], opts, zero=False)
     wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
     return LoadResult(opts.load_id, source[0], report)
 
@@ -200,7 +208,7 @@ def nested_load(wh: Warehouse, docs: DataFrame, opts: LoadOptions | None = None)
     source = opts.nested_source
     _maintain_dims(wh, accepted, source, update_source=False)
     _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
-    report = _report(validated, source[0], zero=True)
+    report = _report(wh, NESTED_LOAD, acc, source[0], opts, zero=True)
     wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
     return LoadResult(opts.load_id, source[0], report)
 
