@@ -72,6 +72,11 @@ def personal_data(text: Column) -> dict[str, Column]:
     }
 
 
+def _marked(kind: str) -> Column:
+    number = F.lit(KINDS.index(kind)).alias("kind")
+    return F.transform(kind, lambda x: F.struct(number, x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value")))
+
+
 def _nearby(text: Column, spans: Column) -> Column:
     """For each span its value and surroundings: the text beside it, cut at whole words."""
     def sides(x: Column) -> Column:
@@ -110,7 +115,7 @@ def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spans = rows.select("id", "text", *[c.alias(k) for k, c in personal_data(text).items()])
-    base = F.concat(*[F.transform(k, lambda x, i=i: F.struct(F.lit(i).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"))) for i, k in enumerate(PATTERNS)])
+    base = F.concat(*[_marked(k) for k in PATTERNS])
     spans = spans.select("id", "text", base.alias("spans"))
     spans = stage(spans.select("id", "spans", _nearby(text, F.col("spans")).alias("near")).withColumn("row", F.monotonically_increasing_id()))
     near = spans.select("row", F.explode("near").alias("near")).select("row", "near.*")

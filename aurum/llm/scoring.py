@@ -7,8 +7,10 @@ space, so a text's score is the sum over its words and the end, and each
 distinct word of the corpus is scored once.
 
 Pieces and their first scores come from an existing vocabulary.  One round of
-expected counts over the training texts fits the scores to the corpus.  A plain
-word-frequency score is returned beside.
+expected counts over the training texts fits the scores to the corpus.  Words
+seen in training are whole pieces of their own: each gives up a part of its
+count, and the sum of these parts is the weight of the paths over subwords.  A
+plain word-frequency score is returned beside.
 
 Scores of the most frequent words, at most ``SHARED_WORDS``, go to every
 executor.  The rest are joined by hash; each of them is rare, so no key is hot.
@@ -31,15 +33,16 @@ SHARED_WORDS = 1 << 19
 _START = "▁".encode()
 _FILTER = 1 << 22
 _LATTICE_BYTES = 1 << 17
+#: Part of a word's count that goes to the subword paths.
+DISCOUNT = 0.75
 
 
 @dataclass
 class Pieces:
-    """Subword pieces in UTF-8 with log probabilities; ``end`` is that of the end of a text."""
+    """Subword pieces in UTF-8 with log probabilities."""
 
     pieces: list[bytes]
     score: np.ndarray
-    end: float = -7.0
 
     @staticmethod
     def load(path: str) -> Pieces:
@@ -155,14 +158,18 @@ def _expected(shared):
     return run
 
 
-def _score_words(shared):
+def _score_words(shared, total: int, subwords: float):
+    """Log probability of each word; ``subwords`` is the weight of all subword paths among ``total`` tokens."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, table = shared.value
         for batch in batches:
             for part, words in _word_blocks(batch):
                 lattice = Lattice(words, table)
                 key = Words(part.column(0), WHITE_SPACE).hash.view(np.int64)
-                score = lattice.forward(pieces.score)[lattice.last]
+                whole = np.maximum(part.column(2).to_numpy() - DISCOUNT, 0)
+                with np.errstate(divide="ignore"):
+                    score = np.logaddexp(np.log(whole), np.log(subwords) + lattice.forward(pieces.score)[lattice.last]) - np.log(total)
                 yield pa.RecordBatch.from_arrays([pa.array(key), part.column(1), part.column(2), pa.array(score)], ["key", "n", "known", "score"])
 
     return run
@@ -214,10 +221,11 @@ def score_texts(docs: DataFrame, vocabulary: str, learn, id_col: str = "doc_id",
     count = np.full(len(pieces.pieces), 0.1)
     for piece, n in used.groupBy("piece").agg(F.sum("n")).collect():
         count[piece] += n
-    mass = count.sum() + texts + 0.1
-    pieces = Pieces(pieces.pieces, np.log(count / mass), float(np.log((texts + 0.1) / mass)))
+    pieces = Pieces(pieces.pieces, np.log(count / count.sum()))
 
-    scored = stage(words.mapInArrow(_score_words(send((pieces, table))), "key long, n long, known long, score double"))
+    mass, subwords = total + 2, DISCOUNT * (distinct - (texts > 0)) + 1
+    end = float(np.log10((texts + 1) / mass))
+    scored = stage(words.mapInArrow(_score_words(send((pieces, table)), mass, subwords), "key long, n long, known long, score double"))
     often = scored.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
     least, held = 10_001, 0
     for n, own in often:
@@ -235,7 +243,7 @@ def score_texts(docs: DataFrame, vocabulary: str, learn, id_col: str = "doc_id",
     both = found.drop("rest").join(rest, "row", "left").fillna(0, ["more_base", "more_seen", "more_lattice"])
     tokens = F.col("words") + 1
     base = F.col("base") + F.col("more_base") + float(np.log10(texts + 1)) - tokens * float(np.log10(total + distinct + 1))
-    score = (F.col("lattice") + F.col("more_lattice") + pieces.end) / float(np.log(10))
+    score = (F.col("lattice") + F.col("more_lattice")) / float(np.log(10)) + end
     return both.select(
         "id", "learn", tokens.alias("n_tokens"), (F.col("seen") + F.col("more_seen") + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score"),
