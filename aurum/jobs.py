@@ -8,6 +8,8 @@ warehouse folder under the session's checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -266,7 +268,9 @@ def fact_partition_write(spark: SparkSession, tables_dir: str, year: int | None
 
 
 def _dims_after_full_load(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    wh, _ = run_full_load(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    wh = new_warehouse(spark, tables_dir)
+    loads.prepare_full(wh, t.flat(), t.nested())
     return wh.dims()
 
 
@@ -298,9 +302,8 @@ def dim_lookup_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per load and outcome, with nested zero-price counts."""
-    wh, results = run_full_load(spark, tables_dir)
-    ids = [r.load_id for r in results]
-    return wh.read_table("reports", "load_report").filter(F.col("load_id").isin(ids)).drop("load_id")
+    _, results = run_full_load(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [r.report for r in results])
 
 
 # ---------------------------------------------------------------------------
@@ -629,17 +632,22 @@ def records_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _star(wh, [loads.flat_load(wh, records_as_quotes(appended))])
 
 
-def incremental_flat_load(spark: SparkSession, tables_dir: str, end=None, split=None) -> DataFrame:
-    """Flat quotes loaded in two incremental runs: days up to ``split``, then
-    days after it up to ``end`` (defaults: the middle and the last accepted
-    day).  Each run moves the load mark; the facts of both runs."""
+def incremental_flat_load(spark: SparkSession, tables_dir: str, last_loaded=None, end=None, split=None) -> DataFrame:
+    """Flat quotes after the day ``last_loaded`` (None: no lower bound) up to ``end``.
+
+    They are loaded in two runs, up to ``split`` and after it, and each run
+    moves the load mark.  ``split`` and ``end`` are by default the middle and
+    the last accepted day.  Returns the facts of both runs.
+    """
     t = Tables(spark, tables_dir)
     days = flat.validate(t.flat()).filter(F.col("reason").isNull())
     lo, hi = days.agg(F.min("date_time"), F.max("date_time")).first()
-    end = end or hi
-    split = split or (lo + (hi - lo) / 2 if lo is not None else None)
+    lo, end = last_loaded or lo, end or hi
     wh = new_warehouse(spark, tables_dir)
-    r1 = loads.incremental_flat_load(wh, t.flat(), split)
+    if lo is None:
+        return _star(wh, [])
+    split = split or lo + (end - lo) / 2
+    r1 = loads.incremental_flat_load(wh, t.flat(), split, last_loaded)
     r2 = loads.incremental_flat_load(wh, t.flat(), end)
     return _star(wh, [r1, r2])
 
@@ -652,11 +660,8 @@ def incremental_flat_load(spark: SparkSession, tables_dir: str, end=None, split=
 def _stream_twice(spark: SparkSession, tables_dir: str, table: str, run) -> DataFrame:
     t = Tables(spark, tables_dir)
     wh = new_warehouse(spark, tables_dir)
-    ckpt = f"{wh.root}/_stream/{table}"
-    glob = f"{table}.parquet"
-    run(spark, wh, tables_dir, ckpt, file_glob=glob)
-    # A restart with no new file commits nothing.
-    run(spark, wh, tables_dir, ckpt, file_glob=glob)
+    for _ in range(2):  # a restart with no new file commits nothing
+        run(spark, wh, t.path(table), f"{wh.root}/_stream/{table}")
     return wh.star()
 
 
@@ -683,8 +688,8 @@ def reply_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     root = shared_scratch(spark)
-    streaming.stream_reply_ingest(spark, tables_dir, root, file_glob="service_replies.parquet")
-    streaming.stream_reply_ingest(spark, tables_dir, root, file_glob="service_replies.parquet")
+    for _ in range(2):  # a restart with no new file changes nothing
+        streaming.stream_reply_ingest(spark, t.path("service_replies"), root)
     days = streaming.ingested_days(spark, root)
     last = crawl.read_checkpoints(t.checkpoints(), t.replies())
     end = log_end(t.replies())
@@ -693,4 +698,4 @@ def reply_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     status = crawl.day_status(crawl.plan(last, end, span), days)
     store = crawl.CrawlStore(spark, root)
     store.save_checkpoints(crawl.advance(last, status, end))
-    return streaming.ingested_records(spark, root)
+    return streaming.ingested_records(spark, root, t.replies())

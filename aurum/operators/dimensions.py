@@ -213,7 +213,7 @@ def lookup_modes(types: DataFrame, locations: DataFrame, sources: DataFrame, tim
         mode(sources, "source", "source_name", ["source_name"]),
         mode(sources, "source", "source_url", ["source_url"]),
         mode(times, "time", "grain", ["day", "month", "year", "hour"]),
-        mode(times, "time", "date_time", ["date_time"]),
+        mode(times, "time", "day", ["day"]),
     ]
     out = parts[0]
     for p in parts[1:]:

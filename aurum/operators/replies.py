@@ -99,28 +99,28 @@ def _elements(body: Column, v: Column) -> Column:
     return F.arrays_zip(vars_.alias("v"), texts.alias("text"))
 
 
-def _scalar_text(x: Column) -> Column:
-    """JSON text of a VARIANT field: strings as is, numbers and booleans as
-    text; objects and arrays give '', JSON null (or a missing field) NULL."""
-    k = _kind(x)
-    return F.when(k.isin("object", "array"), F.lit("")).when(
-        k == "scalar", F.try_variant_get(x, "$", "string")
-    )
+def _pick(keys: list[str]) -> Column:
+    """First non-blank (trimmed) value of ``keys``, else the first buy- or
+    sell-named field in document order, untrimmed.
 
+    ``fields`` tells what kind each value has, ``texts`` its JSON text: strings
+    as is, numbers and booleans as written.  Objects and arrays count as
+    blank, and JSON null or a missing field gives NULL.
+    """
+
+    def text(key: Column) -> Column:
+        k = _kind(F.element_at("fields", key))
+        return F.when(k.isin("object", "array"), F.lit("")).when(k == "scalar", F.element_at("texts", key))
 
-def _pick(fields: Column, keys: list[str]) -> Column:
-    """First non-blank (trimmed) value of ``keys``, else the first buy- or
-    sell-named field in document order, untrimmed."""
     tries = []
     for k in keys:
-        t = parse.java_trim(_scalar_text(F.element_at(fields, F.lit(k))))
+        t = parse.java_trim(text(F.lit(k)))
         tries.append(F.when(t != "", t))
     named = F.filter(
-        F.map_entries(fields),
-        lambda e: F.lower(e["key"]).contains("buy") | F.lower(e["key"]).contains("sell"),
+        F.map_keys("fields"),
+        lambda k: F.lower(k).contains("buy") | F.lower(k).contains("sell"),
     )
-    fallback = _scalar_text(F.get(named, 0)["value"])
-    return F.coalesce(*tries, fallback)
+    return F.coalesce(*tries, text(F.get(named, 0)))
 
 
 def records(checked: DataFrame) -> DataFrame:
@@ -140,6 +140,7 @@ def records(checked: DataFrame) -> DataFrame:
     r = F.col("e.v")
     kind = _kind(r)
     fields = F.when(kind == "object", F.from_json(F.col("e.text"), "map<string,variant>"))
+    texts = F.when(kind == "object", F.from_json(F.col("e.text"), "map<string,string>"))
     rec = ex.select(
         "reply_id",
         "endpoint",
@@ -148,12 +149,14 @@ def records(checked: DataFrame) -> DataFrame:
         "pos",
         kind.alias("kind"),
         r.alias("r"),
+        F.col("e.text").alias("text"),
         fields.alias("fields"),
+        texts.alias("texts"),
     )
     payload = (
         F.when(F.col("kind").isin("object", "array"), F.to_json("r"))
         .when(F.col("kind") == "null", F.lit("null"))
-        .otherwise(F.try_variant_get("r", "$", "string"))
+        .otherwise(F.col("text"))
     )
     key_set = (
         F.when(F.col("kind") == "object", F.array_join(F.array_sort(F.array_distinct(F.map_keys("fields"))), ","))
@@ -166,9 +169,9 @@ def records(checked: DataFrame) -> DataFrame:
         "date",
         "fetched_at",
         "pos",
-        _pick(F.col("fields"), S.TYPE_KEYS).alias("type"),
-        _pick(F.col("fields"), S.BUY_KEYS).alias("buy"),
-        _pick(F.col("fields"), S.SELL_KEYS).alias("sell"),
+        _pick(S.TYPE_KEYS).alias("type"),
+        _pick(S.BUY_KEYS).alias("buy"),
+        _pick(S.SELL_KEYS).alias("sell"),
         payload.alias("payload"),
         key_set.alias("key_set"),
     )
@@ -176,7 +179,8 @@ def records(checked: DataFrame) -> DataFrame:
 
 def record_count(checked: DataFrame) -> Column:
     """Number of records a good reply holds (0 for an empty wrapped list)."""
-    return F.size(_elements(F.col("body"), F.col("v")))
+    sizes = [F.size(F.try_variant_get("v", p, "array<variant>")) for p in ["$", *[f"$.{k}" for k in S.WRAPPER_KEYS]]]
+    return F.coalesce(*[F.when(n >= 0, n) for n in sizes], F.lit(1))
 
 
 def key_sets(recs: DataFrame) -> DataFrame:
@@ -200,8 +204,8 @@ def fetch_health(checked: DataFrame, late_hours: int = 48) -> DataFrame:
     combine map-side.
     """
     day = parse.flat_date(F.col("date"))
-    day_end = F.to_timestamp(F.date_add(day, 1))
-    late = F.col("good") & (F.col("fetched_at") > day_end + F.expr(f"INTERVAL {late_hours} HOURS"))
+    hours = (F.unix_seconds("fetched_at") - F.unix_date(F.date_add(day, 1)).cast("long") * 86400) / 3600
+    late = F.col("good") & (hours > late_hours)
     per_day = checked.groupBy("endpoint", "date").agg(
         F.first(day).alias("day"),
         F.count("*").alias("fetches"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -42,6 +43,9 @@ class LoadOptions:
     after: dt.date | None = None
     until: dt.date | None = None
     load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    # The load may have run before under this id and stopped: facts that it
+    # has already appended are not appended again.
+    resume: bool = False
 
 
 @dataclass
@@ -51,6 +55,17 @@ class LoadResult:
     report: DataFrame
 
 
+@dataclass
+class Prepared:
+    """A load up to its facts: quarantine and dimensions are written, facts are not."""
+
+    load: str
+    source_name: str
+    accepted: DataFrame
+    facts: DataFrame
+    opts: LoadOptions
+
+
 def _maintain_dims(wh: Warehouse, accepted: DataFrame, source: tuple, update_source: bool) -> None:
     """Publish the next version of all four dimensions from accepted rows."""
     wh.publish_dim("type", dimensions.upsert_types(wh.dim("type"), accepted.select("type_name")))
@@ -103,11 +118,13 @@ GUARD_KEYS = ["source_id", "type_id", "location_id", "time_id", "buy_price", "se
 def without_written(facts: DataFrame, written: DataFrame) -> DataFrame:
     """Facts whose guard key is not yet in the written fact table.
 
-    year and month join too: they are the partition columns, so the scan
-    of written facts is pruned to the months of the new facts.
+    Only the months of the new facts are read.  There is one value per month,
+    so their list stays short however many facts there are.
     """
+    month = F.col("year") * 100 + F.col("month")
+    months = [r[0] for r in facts.select(month).distinct().collect()]
     keys = ["year", "month", *GUARD_KEYS]
-    seen = written.select(*keys)
+    seen = written.filter(month.isin(months)).select(*keys)
     cond = None
     for k in keys:
         e = facts[k].eqNullSafe(seen[k])
@@ -115,44 +132,63 @@ def without_written(facts: DataFrame, written: DataFrame) -> DataFrame:
     return facts.join(seen, cond, "left_anti")
 
 
-def _append(wh: Warehouse, facts: DataFrame, opts: LoadOptions) -> None:
-    if opts.dedupe:
-        facts = without_written(facts, wh.facts())
-        facts = wh.stage("guarded_facts", facts)
-    wh.append_facts(facts)
+def commit(wh: Warehouse, loads: list[Prepared]) -> list[LoadResult]:
+    """Append the facts of all ``loads`` in one write, then store their reports.
 
-
-def _report(wh: Warehouse, load: str, accepted: DataFrame, source_name: str, opts: LoadOptions,
-            zero: bool) -> DataFrame:
+    The write commits as a whole, so a failure leaves no facts of any of them.
+    """
+    pending = []
+    for p in loads:
+        if p.opts.resume and not wh.facts().filter(F.col("load_id") == p.opts.load_id).isEmpty():
+            continue
+        facts = p.facts
+        if p.opts.dedupe:
+            facts = wh.stage("guarded_facts", without_written(wh.stage("new_facts", facts), wh.facts()))
+        pending.append(facts)
+    if pending:
+        wh.append_facts(reduce(DataFrame.unionByName, pending))
+    out = []
+    for p in loads:
+        wh.write_load("reports", "load_report", p.opts.load_id, _report(wh, p))
+        out.append(LoadResult(p.opts.load_id, p.source_name, wh.read_load("reports", "load_report", p.opts.load_id)))
+    return out
+
+
+def _report(wh: Warehouse, p: Prepared) -> DataFrame:
     """Rows per outcome of one load, from its written quarantine and its
     staged accepted rows; the input is not scanned again.
 
     A nested price that overflows counts as 'bad_price'.  zero_price counts
     accepted nested rows with a zero buy or sell price (0 for flat rows).
     """
-    q = wh.read_table("quarantine", load).filter(F.col("load_id") == opts.load_id)
+    q = wh.read_load("quarantine", p.load, p.opts.load_id)
     reason = F.when(F.col("reason") == "overflow", F.lit("bad_price")).otherwise(F.col("reason"))
     rejected = q.groupBy(reason.alias("outcome")).agg(F.count("*").alias("n"), F.lit(0).cast("long").alias("zero_price"))
-    zero_price = (F.col("buy_price") == 0) | (F.col("sell_price") == 0) if zero else F.lit(False)
-    acc = accepted.agg(F.count("*").alias("n"), F.count_if(zero_price).alias("zero_price")).select(
+    zero_price = (F.col("buy_price") == 0) | (F.col("sell_price") == 0) if p.load == NESTED_LOAD else F.lit(False)
+    acc = p.accepted.agg(F.count("*").alias("n"), F.count_if(zero_price).alias("zero_price")).select(
         F.lit("accepted").alias("outcome"), "n", "zero_price"
     )
     return (
         acc.unionByName(rejected)
         .filter(F.col("n") > 0)
-        .select(F.lit(source_name).alias("source_name"), "outcome", "n", "zero_price")
+        .select(F.lit(p.source_name).alias("source_name"), "outcome", "n", "zero_price")
     )
 
 
 def flat_load(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) -> LoadResult:
     """Load flat quote rows into the star stored in ``wh``."""
+    return commit(wh, [prepare_flat(wh, raw, opts)])[0]
+
+
+def prepare_flat(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) -> Prepared:
+    """Quarantine flat quote rows that fail, and add what the rest needs to the dimensions."""
     opts = opts or LoadOptions()
     validated = flat.validate(raw)
     if opts.after or opts.until:
         # Rows of other days (or of no valid day) are neither loaded nor
         # rejected by a ranged run.
         validated = validated.filter(F.col("date_time").isNotNull() & _in_range_cond(opts))
-    wh.write_table("quarantine", FLAT_LOAD, flat.rejected(validated).withColumn("load_id", F.lit(opts.load_id)))
+    wh.write_load("quarantine", FLAT_LOAD, opts.load_id, flat.rejected(validated))
     # Accepted rows are staged once in the shared folder: dimensions and
     # facts read them several times, and the staged copy survives the loss
     # of an executor without recomputing the scan.
@@ -160,10 +196,7 @@ def flat_load(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) ->
     accepted = branches.with_place(acc, flat_place_map(wh, acc))
     source = opts.flat_source
     _maintain_dims(wh, accepted, source, update_source=True)
-    _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
-    report = _report(wh, FLAT_LOAD, acc, source[0], opts, zero=False)
-    wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
-    return LoadResult(opts.load_id, source[0], report)
+    return Prepared(FLAT_LOAD, source[0], acc, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
 
 
 def _in_range_cond(opts: LoadOptions):
@@ -197,30 +230,34 @@ def nested_place_map(wh: Warehouse, accepted: DataFrame, min_similarity: float)
 
 def nested_load(wh: Warehouse, docs: DataFrame, opts: LoadOptions | None = None) -> LoadResult:
     """Load nested quote documents into the star stored in ``wh``."""
+    return commit(wh, [prepare_nested(wh, docs, opts)])[0]
+
+
+def prepare_nested(wh: Warehouse, docs: DataFrame, opts: LoadOptions | None = None) -> Prepared:
+    """Quarantine quotes of nested documents that fail, and add what the rest needs to the dimensions."""
     opts = opts or LoadOptions()
     validated = nested.validate(nested.flatten(docs))
     if opts.after or opts.until:
         validated = validated.filter(F.col("date_time").isNotNull() & _in_range_cond(opts))
-    wh.write_table("quarantine", NESTED_LOAD, nested.rejected(validated).withColumn("load_id", F.lit(opts.load_id)))
+    wh.write_load("quarantine", NESTED_LOAD, opts.load_id, nested.rejected(validated))
     acc = wh.stage("nested_accepted", nested.accepted(validated))
     place_map = nested_place_map(wh, acc, opts.min_similarity)
     accepted = branches.with_place(acc, place_map)
     source = opts.nested_source
     _maintain_dims(wh, accepted, source, update_source=False)
-    _append(wh, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
-    report = _report(wh, NESTED_LOAD, acc, source[0], opts, zero=True)
-    wh.write_table("reports", "load_report", report.withColumn("load_id", F.lit(opts.load_id)))
-    return LoadResult(opts.load_id, source[0], report)
+    return Prepared(NESTED_LOAD, source[0], acc, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
 
 
-def full_load(wh: Warehouse, raw_flat: DataFrame, docs: DataFrame, opts: LoadOptions | None = None) -> list[LoadResult]:
-    """Flat load, then nested load, into one star; the nested load sees the
-    dimensions the flat load published."""
+def prepare_full(wh: Warehouse, raw_flat: DataFrame, docs: DataFrame, opts: LoadOptions | None = None) -> list[Prepared]:
+    """Both loads up to their facts; the nested one sees the dimensions that the flat one published."""
     opts = opts or LoadOptions()
-    base = opts.load_id
-    f_opts = LoadOptions(**{**opts.__dict__, "load_id": f"{base}-flat"})
-    n_opts = LoadOptions(**{**opts.__dict__, "load_id": f"{base}-nested"})
-    return [flat_load(wh, raw_flat, f_opts), nested_load(wh, docs, n_opts)]
+    flat_part = prepare_flat(wh, raw_flat, replace(opts, load_id=f"{opts.load_id}-flat"))
+    return [flat_part, prepare_nested(wh, docs, replace(opts, load_id=f"{opts.load_id}-nested"))]
+
+
+def full_load(wh: Warehouse, raw_flat: DataFrame, docs: DataFrame, opts: LoadOptions | None = None) -> list[LoadResult]:
+    """Flat load, then nested load, into one star; the facts of both are committed together."""
+    return commit(wh, prepare_full(wh, raw_flat, docs, opts))
 
 
 def load_mark(wh: Warehouse, name: str = FLAT_LOAD):
@@ -233,16 +270,21 @@ def load_mark(wh: Warehouse, name: str = FLAT_LOAD):
     return row[0] if row else None
 
 
-def incremental_flat_load(wh: Warehouse, raw: DataFrame, end: dt.date, last_loaded=None,
+#: Start an incremental load after the last day that one has loaded.
+SAVED_MARK = object()
+
+
+def incremental_flat_load(wh: Warehouse, raw: DataFrame, end: dt.date, last_loaded=SAVED_MARK,
                           opts: LoadOptions | None = None) -> LoadResult:
-    """Load flat quotes of the days after the load mark up to ``end``, then
-    move the mark to ``end``.  The mark is stored only after the facts are
-    committed, so a failed run leaves it where it was."""
-    last = load_mark(wh) if last_loaded is None else last_loaded
-    base = opts or LoadOptions()
-    o = LoadOptions(**{**base.__dict__, "after": last, "until": end})
+    """Load flat quotes of the days after ``last_loaded`` up to ``end``, then move the mark to ``end``.
+
+    ``last_loaded`` None means no lower bound.  The mark is stored after the
+    facts are committed.  The load is named for its range, so a run that
+    stopped in between appends nothing when it is repeated.
+    """
+    last = load_mark(wh) if last_loaded is SAVED_MARK else last_loaded
+    o = replace(opts or LoadOptions(), after=last, until=end, load_id=f"days-{last}-{end}", resume=True)
     result = flat_load(wh, raw, o)
-    version = time.time_ns()
-    mark = wh.spark.createDataFrame([(end, version)], "mark date, version long")
+    mark = wh.spark.createDataFrame([(end, time.time_ns())], "mark date, version long")
     wh.write_table("marks", FLAT_LOAD, mark.coalesce(1))
     return result

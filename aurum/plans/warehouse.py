@@ -2,23 +2,23 @@
 
 Layout under ``root``::
 
-    dims/<name>/v<N>/       one folder per dimension version (Parquet)
+    dims/<name>/v<N>-<id>/  one folder per dimension version (Parquet)
     _versions/              log of published versions (dim, version, path)
     facts/year=/month=/     fact rows, appended per load
-    quarantine/<load>/      rejected rows with their reason
-    reports/<name>/         load reports
+    quarantine/<load>/load_id=   rejected rows with their reason
+    reports/load_report/load_id= load reports
     staging/<id>/<name>/    intermediate tables that cut long lineages
     marks/<name>/           load marks (last loaded day) per version
 
 A new dimension version is written to a fresh folder and only then logged,
 so readers never see a half-written version and a version is never
-overwritten by a plan that reads it.  Facts are appended by whole-job
+overwritten by a plan that reads it.  A load that stopped before the log
+entry leaves a folder that nothing reads.  Facts are appended by whole-job
 commits: a failed load adds nothing.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -38,19 +38,12 @@ _VERSION_LOG = T.StructType(
 
 
 def shared_scratch(spark: SparkSession, name: str = "aurum") -> str:
-    """A fresh folder under the session's checkpoint directory.
+    """A fresh folder under ``spark.checkpoint.dir``, which names a shared file system.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system; it
-    is required there.  Only a local session without one gets a local
-    temporary folder (and sets it as its checkpoint directory).
+    A session without that setting uses its SQL warehouse folder, which is
+    shared as well.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the warehouse scratch space")
-        base = tempfile.mkdtemp(prefix=f"{name}-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
@@ -101,7 +94,7 @@ class Warehouse:
     def publish_dim(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and make it current."""
         version = self.version(name) + 1
-        path = self.path("dims", name, f"v{version}")
+        path = self.path("dims", name, f"v{version}-{uuid.uuid4().hex[:12]}")
         df.select(*S.DIM_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(name, version, path)], _VERSION_LOG)
         entry.coalesce(1).write.mode("append").parquet(self.path("_versions"))
@@ -113,7 +106,10 @@ class Warehouse:
 
     # -- facts -------------------------------------------------------------
     def append_facts(self, facts: DataFrame) -> None:
-        facts.select(*S.FACT.fieldNames()).write.mode("append").partitionBy("year", "month").parquet(
+        """Append facts with few files per month: rows of a month meet before the
+        write, and a large month is split again."""
+        rows = facts.select(*S.FACT.fieldNames()).hint("rebalance", F.col("year"), F.col("month"))
+        rows.write.mode("append").partitionBy("year", "month").parquet(
             self.path("facts")
         )
 
@@ -122,8 +118,15 @@ class Warehouse:
         return df if df is not None else self.spark.createDataFrame([], S.FACT)
 
     # -- other tables ------------------------------------------------------
-    def write_table(self, kind: str, name: str, df: DataFrame, mode: str = "append") -> None:
-        df.write.mode(mode).parquet(self.path(kind, name))
+    def write_table(self, kind: str, name: str, df: DataFrame) -> None:
+        df.write.mode("append").parquet(self.path(kind, name))
+
+    def write_load(self, kind: str, name: str, load_id: str, df: DataFrame) -> None:
+        """Write a load's own part of a table; a rerun of the load replaces it."""
+        df.write.mode("overwrite").parquet(self.path(kind, name, f"load_id={load_id}"))
+
+    def read_load(self, kind: str, name: str, load_id: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(kind, name, f"load_id={load_id}"))
 
     def read_table(self, kind: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(kind, name))

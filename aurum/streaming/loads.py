@@ -6,14 +6,18 @@ the last committed batch and a run with no new file adds nothing.  Each
 micro-batch runs the whole batch load (dimensions first, then facts).
 
 ``foreachBatch`` may replay a batch after a failure.  Every batch loads
-under the id ``<stream>-<batch_id>`` and records a commit marker after its
-fact append; a replayed batch that finds its marker, or finds facts with its
-id already written, appends nothing.
+under the id ``<query>-<batch_id>``, where the query's id is kept in its
+checkpoint, so streams of different folders never share one.  A batch records
+a commit marker at its end.  A replayed batch that finds its marker does
+nothing; one that stopped halfway runs again, replaces what it had written
+and appends its facts only if they are missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,76 +36,67 @@ _MARK = T.StructType([T.StructField("load_id", T.StringType())])
 def _committed(wh: Warehouse, load_id: str) -> bool:
     try:
         marks = wh.spark.read.schema(_MARK).parquet(wh.path("commits"))
-        if not marks.filter(F.col("load_id") == load_id).isEmpty():
-            return True
+        return not marks.filter(F.col("load_id") == load_id).isEmpty()
     except AnalysisException:
-        pass
-    # Fact files of one append carry one load_id, so Parquet statistics
-    # skip every other file's row groups.
-    return not wh.facts().filter(F.col("load_id") == load_id).isEmpty()
+        return False
 
 
 def _mark(wh: Warehouse, load_id: str) -> None:
     wh.spark.createDataFrame([(load_id,)], _MARK).coalesce(1).write.mode("append").parquet(wh.path("commits"))
 
 
-def _batch_loader(wh: Warehouse, stream_name: str, load: Callable, opts: loads.LoadOptions):
+def batch_loader(wh: Warehouse, query_id: Callable[[], str], load: Callable, opts: loads.LoadOptions):
+    """Function for ``foreachBatch`` that loads each batch once."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{stream_name}-{batch_id}"
-        if _committed(wh, load_id):
-            return
-        o = loads.LoadOptions(**{**opts.__dict__, "load_id": load_id})
-        load(wh, batch, o)
-        _mark(wh, load_id)
+        load_id = f"{query_id()}-{batch_id}"
+        if not _committed(wh, load_id):
+            load(wh, batch, replace(opts, load_id=load_id, resume=True))
+            _mark(wh, load_id)
 
     return run
 
 
-def stream_load(
-    spark: SparkSession,
-    wh: Warehouse,
-    source_path: str,
-    schema: T.StructType,
-    load: Callable,
-    checkpoint: str,
-    stream_name: str,
-    opts: loads.LoadOptions | None = None,
-    max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
-) -> list[str]:
-    """Load every file of the folder ``source_path`` (only names matching
-    ``file_glob`` when given) not yet processed, then stop.
+def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of a Parquet table, be it one file or a folder of part files.
 
-    Returns the ids of the batches this run committed.
+    Spark streams a lone file only if a pattern names it, hence the brackets
+    around the last character.
     """
-    opts = opts or loads.LoadOptions()
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    src = reader.parquet(source_path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def stream_load(spark: SparkSession, wh: Warehouse, source_path: str, schema: T.StructType, load: Callable, checkpoint: str,
+                opts: loads.LoadOptions | None = None, max_files_per_trigger: int | None = None) -> list[int]:
+    """Load every file of ``source_path`` not yet processed, then stop.
+
+    Returns the ids of the batches this run committed.
+    """
+    query_id: Future[str] = Future()
     q = (
-        src.writeStream.foreachBatch(_batch_loader(wh, stream_name, load, opts))
+        stream_files(spark, source_path, schema, max_files_per_trigger)
+        .writeStream.foreachBatch(batch_loader(wh, query_id.result, load, opts or loads.LoadOptions()))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    query_id.set_result(q.id)
     q.awaitTermination()
     return [p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0]
 
 
-def stream_flat_load(spark, wh, source_path, checkpoint, opts=None, max_files_per_trigger=None, file_glob=None):
+def stream_flat_load(spark, wh, source_path, checkpoint, opts=None, max_files_per_trigger=None):
     """Streaming flat load: every quote file once, restart-safe."""
-    return stream_load(spark, wh, source_path, S.FLAT, loads.flat_load, checkpoint, "flat", opts,
-                       max_files_per_trigger, file_glob)
+    return stream_load(spark, wh, source_path, S.FLAT, loads.flat_load, checkpoint, opts, max_files_per_trigger)
 
 
-def stream_nested_load(spark, wh, source_path, checkpoint, opts=None, max_files_per_trigger=None,
-                       file_glob=None):
+def stream_nested_load(spark, wh, source_path, checkpoint, opts=None, max_files_per_trigger=None):
     """Streaming nested load: every document file once, restart-safe."""
-    return stream_load(spark, wh, source_path, S.NESTED, loads.nested_load, checkpoint, "nested", opts,
-                       max_files_per_trigger, file_glob)
+    return stream_load(spark, wh, source_path, S.NESTED, loads.nested_load, checkpoint, opts, max_files_per_trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -120,8 +115,6 @@ CHOICE = T.StructType(
                 [
                     T.StructField("fetched_at", T.TimestampType()),
                     T.StructField("reply_id", T.LongType()),
-                    T.StructField("status", T.IntegerType()),
-                    T.StructField("body", T.StringType()),
                 ]
             ),
         ),
@@ -130,22 +123,19 @@ CHOICE = T.StructType(
 )
 
 
-def stream_reply_ingest(spark: SparkSession, source_path: str, root: str, file_glob: str | None = None) -> None:
+def stream_reply_ingest(spark: SparkSession, source_path: str, root: str) -> None:
     """Keep, per (endpoint, requested day), the best reply seen so far.
 
     A streaming aggregation holds one state row per (endpoint, day): the
     good reply fetched last (ties to the larger id), so a late, better reply
     replaces an earlier choice.  Each batch appends its updated rows, tagged
     with the batch id, to ``<root>/choices``; readers keep the latest batch
-    per day.  Failed replies go to ``<root>/quarantine`` through the file
-    sink, which commits each batch exactly once.
+    per day.  The state holds no reply bodies.  Failed replies go to
+    ``<root>/quarantine``, each id once, through the file sink, which commits
+    each batch exactly once.
     """
-    reader = spark.readStream.schema(S.REPLIES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    src = reader.parquet(source_path)
-    checked = R.with_checks(src)
-    chosen = F.when(F.col("good"), F.struct("fetched_at", "reply_id", "status", "body"))
+    checked = R.with_checks(stream_files(spark, source_path, S.REPLIES))
+    chosen = F.when(F.col("good"), F.struct("fetched_at", "reply_id"))
     agg = checked.groupBy("endpoint", "date").agg(
         F.bool_or("good").alias("any_good"),
         F.count("*").alias("fetched"),
@@ -164,6 +154,7 @@ def stream_reply_ingest(spark: SparkSession, source_path: str, root: str, file_g
     )
     q2 = (
         R.quarantine(checked)
+        .dropDuplicates(["reply_id"])
         .writeStream.format("parquet")
         .option("path", f"{root}/quarantine")
         .option("checkpointLocation", f"{root}/_state/quarantine")
@@ -181,18 +172,10 @@ def current_choices(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("s.*")
 
 
-def ingested_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the chosen reply of every done (endpoint, day)."""
-    c = current_choices(spark, root).filter("any_good")
-    rep = c.select(
-        F.col("chosen.reply_id").alias("reply_id"),
-        "endpoint",
-        "date",
-        F.col("chosen.status").alias("status"),
-        F.col("chosen.body").alias("body"),
-        F.col("chosen.fetched_at").alias("fetched_at"),
-    )
-    return R.records(R.with_checks(rep)).select(*R.RECORD_COLUMNS)
+def ingested_records(spark: SparkSession, root: str, replies: DataFrame) -> DataFrame:
+    """Records of the chosen reply of every done (endpoint, day); bodies come from ``replies``."""
+    chosen = current_choices(spark, root).filter("any_good").select(F.col("chosen.reply_id").alias("reply_id"))
+    return R.records(R.with_checks(R.distinct_replies(replies.join(chosen, "reply_id", "left_semi")))).select(*R.RECORD_COLUMNS)
 
 
 def ingested_days(spark: SparkSession, root: str) -> DataFrame:

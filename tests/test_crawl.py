@@ -53,14 +53,6 @@ def _records(body):
     return [root]
 
 
-def _num_text(t):
-    """Numbers as text compare by value: 82500.0 and 82500 are one number."""
-    try:
-        return float(t)
-    except (TypeError, ValueError):
-        return t
-
-
 def test_reply_flatten_matches_json_module(spark, small):
     raw = spark.read.parquet(f"{small}/service_replies.parquet").dropDuplicates(["reply_id"]).collect()
     want = Counter()
@@ -71,10 +63,10 @@ def test_reply_flatten_matches_json_module(spark, small):
         if recs is None:
             continue
         for rec in recs:
-            want[(r["reply_id"], r["date"], _num_text(_pick(rec, S.TYPE_KEYS)),
-                  _num_text(_pick(rec, S.BUY_KEYS)), _num_text(_pick(rec, S.SELL_KEYS)))] += 1
+            want[(r["reply_id"], r["date"], _pick(rec, S.TYPE_KEYS),
+                  _pick(rec, S.BUY_KEYS), _pick(rec, S.SELL_KEYS))] += 1
     got = Counter(
-        (r["reply_id"], r["date"], _num_text(r["type"]), _num_text(r["buy"]), _num_text(r["sell"]))
+        (r["reply_id"], r["date"], r["type"], r["buy"], r["sell"])
         for r in jobs.reply_flatten(spark, small).collect()
     )
     assert got == want

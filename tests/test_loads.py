@@ -6,6 +6,8 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aurum import jobs
@@ -85,7 +87,8 @@ def test_stream_of_file_drops_with_restart(spark, small):
     streaming.stream_flat_load(spark, wh, drops, ckpt)
     # A replayed batch finds its commit and writes nothing.
     before = wh.facts().count()
-    loader = streaming._batch_loader(wh, "flat", loads.flat_load, loads.LoadOptions())
+    query = wh.facts().filter("load_id like '%-1'").first().load_id.removesuffix("-1")
+    loader = streaming.batch_loader(wh, lambda: query, loads.flat_load, loads.LoadOptions())
     loader(spark.read.schema(S.FLAT).parquet(os.path.join(drops, "part-1.parquet")), 1)
     assert wh.facts().count() == before
     batch = jobs.flat_star_load(spark, small)
@@ -97,6 +100,65 @@ def test_stream_of_file_drops_with_restart(spark, small):
         assert _bag(wh.dim(name), keys) == _bag(one.dim(name), keys), name
 
 
+def test_two_streams_into_one_warehouse(spark, small):
+    """Streams of two folders, each with its own checkpoint, lose nothing."""
+    table = pq.read_table(f"{small}/price_records.parquet")
+    half = table.num_rows // 2
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=Tables(spark, small).dim_paths())
+    for k, part in enumerate((table.slice(0, half), table.slice(half))):
+        folder = tempfile.mkdtemp(prefix="drops-")
+        pq.write_table(part, os.path.join(folder, "part-0.parquet"))
+        streaming.stream_flat_load(spark, wh, folder, os.path.join(wh.root, f"_stream{k}"))
+    assert _bag(wh.star()) == _bag(jobs.flat_star_load(spark, small))
+
+
+@pytest.mark.parametrize("step", ["publish_dim", "append_facts", "write_load", "write_table"])
+def test_load_stopped_at_any_write_and_repeated(spark, small, monkeypatch, step):
+    """A load that stops right after a write gives, run again, what one clean run gives."""
+    t = Tables(spark, small)
+    end = dt.date(2100, 1, 1)
+
+    def tables(wh):
+        return [_bag(wh.star()), _bag(wh.read_table("quarantine", "flat")), _bag(wh.read_table("reports", "load_report")), *[_bag(d) for d in wh.dims().values()]]
+
+    clean = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    loads.incremental_flat_load(clean, t.flat(), end)
+    root = tempfile.mkdtemp(prefix="wh-")
+    real = getattr(Warehouse, step)
+
+    def stop(self, *args):
+        real(self, *args)
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, step, stop)
+        with pytest.raises(InterruptedError):
+            loads.incremental_flat_load(Warehouse(spark, root, seed=t.dim_paths()), t.flat(), end)
+    again = Warehouse(spark, root, seed=t.dim_paths())
+    if step != "write_table":  # the last write; its load mark moves on
+        loads.incremental_flat_load(again, t.flat(), end)
+    assert tables(again) == tables(clean)
+
+
+def test_failed_full_load_leaves_no_facts(spark, small):
+    t = Tables(spark, small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    with pytest.raises(AnalysisException):
+        loads.full_load(wh, t.flat(), t.nested().drop("data"))
+    assert wh.facts().isEmpty()
+
+
+def test_guard_reads_only_the_months_of_new_facts(spark, small, capsys):
+    t = Tables(spark, small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    loads.flat_load(wh, t.flat())
+    new = wh.stage("new", wh.facts().filter("year = 2024 and month = 5"))
+    left = loads.without_written(new, wh.facts())
+    left.explain("formatted")
+    assert "((year#" in capsys.readouterr().out.split("PartitionFilters: ")[-1].split("\n")[0]
+    assert left.isEmpty()
+
+
 def test_csv_round_trip_keeps_odd_texts(spark):
     # Made-up records: commas, quotes, line breaks, blanks, nulls and long text.
     rows = [
