@@ -8,6 +8,7 @@ warehouse folder under the session's checkpoint directory.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -362,6 +363,26 @@ def monthly_region_category_prices(spark: SparkSession, tables_dir: str) -> Data
     return reports.monthly_region_category_prices(loaded_star(spark, tables_dir))
 
 
+def implausible_prices(spark: SparkSession, tables_dir: str, factor: float = 10) -> DataFrame:
+    """Loaded facts priced far off the day's level, written to a table of their own."""
+    wh, results = run_full_load(spark, tables_dir)
+    return wh.stage("implausible_prices", reports.implausible_prices(_star(wh, results), factor))
+
+
+def daily_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gapless daily mean prices per source and product, over plausible facts."""
+    wh, results = run_full_load(spark, tables_dir)
+    star = _star(wh, results)
+    odd = wh.stage("implausible_prices", reports.implausible_prices(star))
+    return reports.daily_price_series(reports.plausible_prices(star, odd))
+
+
+def product_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product members that differ only in spelling merged after a full load."""
+    wh, _ = run_full_load(spark, tables_dir)
+    return loads.merge_products(wh)
+
+
 # ---------------------------------------------------------------------------
 # Reports over the inputs
 # ---------------------------------------------------------------------------
@@ -575,6 +596,17 @@ def reply_crawl_load(spark: SparkSession, tables_dir: str, end=None, days: int =
     return crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=days))
 
 
+def crawl_record_files(spark: SparkSession, tables_dir: str, end=dt.date(2026, 1, 20), days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """One crawl up to ``end`` into JSON files and one into CSV files; both record folders read back."""
+    t = Tables(spark, tables_dir)
+    out = []
+    for fmt in ("json", "csv"):
+        store = crawl.CrawlStore(spark, shared_scratch(spark), t.checkpoints(), record_format=fmt)
+        crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=days))
+        out.append(store.records().select(F.lit(fmt).alias("format"), *record_files.RECORD_FIELDS))
+    return out[0].unionByName(out[1])
+
+
 def crawl_resume_after_stop(spark: SparkSession, tables_dir: str, end=None, days: int = crawl.DEFAULT_DAYS,
                             stop_after: str = "records") -> DataFrame:
     """A run stopped after committing ``stop_after``, then a full rerun; the

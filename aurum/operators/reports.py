@@ -193,6 +193,61 @@ def monthly_region_category_prices(star: DataFrame) -> DataFrame:
     )
 
 
+def implausible_prices(star: DataFrame, factor: float = 10) -> DataFrame:
+    """Facts whose buy or sell price is more than ``factor`` times off the day's median.
+
+    The median is that of the positive sell prices of all facts of the day.
+    A day without one has no level, so all its facts are listed.
+    """
+    positive = F.when(F.col("sell_price") > 0, F.col("sell_price"))
+    # The aggregate holds each distinct price of a day once, with its count.
+    medians = star.withColumn("_price", positive).groupBy("date_time").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _price)").alias("day_median")
+    )
+    low, high = F.col("day_median") / factor, F.col("day_median") * factor
+    plausible = F.col("buy_price").between(low, high) & F.col("sell_price").between(low, high)
+    return star.join(medians, "date_time").filter(~F.coalesce(plausible, F.lit(False))).select(
+        *PLACE_KEY, "date_time", "hour", "buy_price", "sell_price", "day_median"
+    )
+
+
+def plausible_prices(star: DataFrame, implausible: DataFrame) -> DataFrame:
+    """``star`` without the facts that ``implausible`` lists.
+
+    Facts equal in all listed columns are either all implausible or none.
+    """
+    same = None
+    odd = implausible.drop("day_median").distinct()
+    for c in odd.columns:
+        e = star[c].eqNullSafe(odd[c])
+        same = e if same is None else same & e
+    return star.join(odd, same, "left_anti")
+
+
+def daily_price_series(star: DataFrame, days: int = 30) -> DataFrame:
+    """Mean prices per source, product and calendar day, without gaps.
+
+    A day without facts has n = 0 and the prices of the latest day before it.
+    ``avg_sell_30`` is the mean over the last ``days`` calendar days.  The
+    windows run over one row per series and day.
+    """
+    series = Window.partitionBy("source_name", "type_name").orderBy("date_time")
+    quoted = star.groupBy("source_name", "type_name", "date_time").agg(
+        F.count("*").alias("n"), F.avg("buy_price").alias("avg_buy"), F.avg("sell_price").alias("avg_sell")
+    )
+    until = F.coalesce(F.date_sub(F.lead("date_time").over(series), 1), F.col("date_time"))
+    filled = quoted.withColumn("_until", until).select(
+        "source_name", "type_name", F.col("date_time").alias("_quoted"), "n", "avg_buy", "avg_sell",
+        F.explode(F.sequence("date_time", "_until")).alias("date_time"),
+    )
+    return filled.select(
+        "source_name", "type_name", "date_time",
+        F.when(F.col("date_time") == F.col("_quoted"), F.col("n")).otherwise(F.lit(0)).cast("long").alias("n"),
+        "avg_buy", "avg_sell",
+        F.avg("avg_sell").over(series.rowsBetween(1 - days, 0)).alias("avg_sell_30"),
+    )
+
+
 def daily_branch_count(flat_accepted: DataFrame) -> DataFrame:
     """Accepted flat rows and distinct quoting branches per day.
 

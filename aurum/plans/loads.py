@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurum import schemas as S
+from aurum.functions import products, text
 from aurum.operators import branches, dimensions, flat, nested
 from aurum.plans.warehouse import Warehouse
+from aurum.sources import tables
 
 FLAT_LOAD = "flat"
 NESTED_LOAD = "nested"
@@ -260,6 +262,42 @@ def full_load(wh: Warehouse, raw_flat: DataFrame, docs: DataFrame, opts: LoadOpt
     return commit(wh, prepare_full(wh, raw_flat, docs, opts))
 
 
+def json_file_load(wh: Warehouse, flat_path: str, nested_path: str, opts: LoadOptions | None = None) -> list[LoadResult]:
+    """Full load from files that each hold one JSON array, as the feeds deliver them.
+
+    Such a file can't be split, so each is parsed once and staged.  A file
+    that isn't valid JSON stops the load.
+    """
+    raw = wh.stage("flat_files", tables.flat_quotes(wh.spark, flat_path, "json_array"))
+    docs = wh.stage("nested_files", tables.nested_documents(wh.spark, nested_path, "json_array"))
+    return full_load(wh, raw, docs, opts)
+
+
+def merge_products(wh: Warehouse) -> DataFrame:
+    """Merge product members whose names differ only in case, Unicode form or white space.
+
+    Of each group, the name that most facts carry stays (ties: the lowest by
+    code point), with the lowest id of that name.  Facts of the others move
+    to it.  Returns type_name, purity, category, merged members and facts.
+    """
+    dim = wh.dim("type")
+    names = dim.select("type_name").distinct()
+    folded = wh.stage("folded_names", names.withColumn("folded", text.fold_name(F.col("type_name"))))
+    used = wh.facts().groupBy(F.col("type_id").alias("id")).agg(F.count("*").alias("facts"))
+    members = dim.join(used, "id", "left").join(folded, dim["type_name"].eqNullSafe(folded["type_name"])).drop(folded["type_name"])
+    by_name = members.groupBy("folded", "type_name").agg(
+        F.min("id").alias("id"), F.count("*").alias("merged"), F.coalesce(F.sum("facts"), F.lit(0)).cast("long").alias("facts")
+    )
+    best = F.struct((-F.col("facts")).alias("order"), "type_name", "id")
+    groups = by_name.groupBy("folded").agg(F.min(best).alias("best"), F.sum("merged").alias("merged"), F.sum("facts").alias("facts"))
+    groups = wh.stage("merged_products", products.with_rules(groups.select("folded", "best.type_name", "best.id", "merged", "facts")))
+    kept = groups.select(F.col("folded").alias("_folded"), F.col("id").alias("kept_id"))
+    moved = members.join(kept, F.col("folded").eqNullSafe(F.col("_folded"))).select(F.col("id").alias("type_id"), "kept_id")
+    facts = wh.facts().join(wh.stage("moved_products", moved), "type_id").withColumn("type_id", F.col("kept_id"))
+    wh.replace_with_facts("type", groups, facts)
+    return groups.select("type_name", "purity", "category", "merged", "facts")
+
+
 def load_mark(wh: Warehouse, name: str = FLAT_LOAD):
     """Last loaded day of the incremental load ``name`` (None before the first run)."""
     try:

@@ -5,6 +5,7 @@ Layout under ``root``::
     dims/<name>/v<N>-<id>/  one folder per dimension version (Parquet)
     _versions/              log of published versions (dim, version, path)
     facts/year=/month=/     fact rows, appended per load
+    dims/facts/v<N>-<id>/   fact rows after a rewrite, which replace those before
     quarantine/<load>/load_id=   rejected rows with their reason
     reports/load_report/load_id= load reports
     staging/<id>/<name>/    intermediate tables that cut long lineages
@@ -93,14 +94,28 @@ class Warehouse:
 
     def publish_dim(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and make it current."""
-        version = self.version(name) + 1
-        path = self.path("dims", name, f"v{version}-{uuid.uuid4().hex[:12]}")
+        version, path = self._next_version(name)
         df.select(*S.DIM_SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(name, version, path)], _VERSION_LOG)
-        entry.coalesce(1).write.mode("append").parquet(self.path("_versions"))
-        self._current[name] = (version, path)
+        self._log_versions({name: (version, path)})
         return self.dim(name)
 
+    def _next_version(self, name: str) -> tuple[int, str]:
+        version = self.version(name) + 1
+        return version, self.path("dims", name, f"v{version}-{uuid.uuid4().hex[:12]}")
+
+    def _log_versions(self, written: dict[str, tuple[int, str]]) -> None:
+        """Make all ``written`` versions current at once, by one file of the log."""
+        entry = self.spark.createDataFrame([(n, v, p) for n, (v, p) in written.items()], _VERSION_LOG)
+        entry.coalesce(1).write.mode("append").parquet(self.path("_versions"))
+        self._current |= written
+
+    def replace_with_facts(self, name: str, dim: DataFrame, facts: DataFrame) -> None:
+        """Replace a dimension and all facts together; readers see both or neither."""
+        new = {name: self._next_version(name), "facts": self._next_version("facts")}
+        dim.select(*S.DIM_SCHEMAS[name].fieldNames()).write.parquet(new[name][1])
+        self._write_facts(facts, new["facts"][1])
+        self._log_versions(new)
+
     def dims(self) -> dict[str, DataFrame]:
         return {n: self.dim(n) for n in S.DIM_SCHEMAS}
 
@@ -108,13 +123,17 @@ class Warehouse:
     def append_facts(self, facts: DataFrame) -> None:
         """Append facts with few files per month: rows of a month meet before the
         write, and a large month is split again."""
+        self._write_facts(facts, self._facts_path())
+
+    def _write_facts(self, facts: DataFrame, path: str) -> None:
         rows = facts.select(*S.FACT.fieldNames()).hint("rebalance", F.col("year"), F.col("month"))
-        rows.write.mode("append").partitionBy("year", "month").parquet(
-            self.path("facts")
-        )
+        rows.write.mode("append").partitionBy("year", "month").parquet(path)
+
+    def _facts_path(self) -> str:
+        return self._current["facts"][1] if "facts" in self._current else self.path("facts")
 
     def facts(self) -> DataFrame:
-        df = self._try_read(self.path("facts"), S.FACT)
+        df = self._try_read(self._facts_path(), S.FACT)
         return df if df is not None else self.spark.createDataFrame([], S.FACT)
 
     # -- other tables ------------------------------------------------------

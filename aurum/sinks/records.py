@@ -25,26 +25,27 @@ _CSV = {
 }
 
 
-def append_csv(records: DataFrame, path: str) -> None:
-    """Append records as CSV files with the header date,type,buy,sell,payload.
+def append_csv(records: DataFrame, path: str, fields: list[str] = RECORD_FIELDS) -> None:
+    """Append records as CSV files with the names of ``fields`` as header.
 
     NULL is written as empty text.  Fields holding a comma, quote or line
     break are quoted with inner quotes doubled.
     """
-    out = records.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in RECORD_FIELDS])
+    out = records.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in fields])
     out.write.mode("append").options(**_CSV).option("emptyValue", "").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV record folder; empty fields read as empty text."""
-    df = spark.read.schema(RECORD_TEXT).options(**_CSV).csv(path)
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in RECORD_FIELDS])
+def read_csv(spark: SparkSession, path: str, schema: T.StructType = RECORD_TEXT) -> DataFrame:
+    """Read a CSV record folder; empty text fields read as empty text."""
+    df = spark.read.schema(schema).options(**_CSV).csv(path)
+    texts = {f.name: F.coalesce(F.col(f.name), F.lit("")) for f in schema if f.dataType == T.StringType()}
+    return df.withColumns(texts)
 
 
-def append_json(records: DataFrame, path: str) -> None:
-    """Append records as JSON Lines files; every field is written as a JSON string."""
-    records.select(*RECORD_FIELDS).write.mode("append").json(path)
+def append_json(records: DataFrame, path: str, fields: list[str] = RECORD_FIELDS) -> None:
+    """Append records as JSON Lines files; text fields are written as JSON strings."""
+    records.select(*fields).write.mode("append").json(path)
 
 
-def read_json(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RECORD_TEXT).json(path)
+def read_json(spark: SparkSession, path: str, schema: T.StructType = RECORD_TEXT) -> DataFrame:
+    return spark.read.schema(schema).json(path)

@@ -22,7 +22,8 @@ def read(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet
     if fmt == "json":
         return reader.json(path)
     if fmt == "json_array":
-        return reader.option("multiLine", True).json(path)
+        # One fault spoils the whole array, so it must not pass as a single bad row.
+        return reader.option("multiLine", True).option("mode", "FAILFAST").json(path)
     if fmt == "csv":
         return (
             reader.option("header", True)

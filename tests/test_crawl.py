@@ -2,13 +2,16 @@
 
 import datetime as dt
 import json
+import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from aurum import jobs
 from aurum import schemas as S
 from aurum.plans import crawl
+from aurum.sources.tables import Tables
 
 
 def _text(v):
@@ -157,3 +160,18 @@ def test_stream_ingest_equals_full_span_crawl(spark, small):
     b = Counter(tuple(r) for r in batch.collect())
     s = Counter(tuple(r) for r in streamed.collect())
     assert b and all(s[k] >= v for k, v in b.items())
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_crawl_into_record_files(spark, small, fmt):
+    """Record files hold what the table of records holds, and a rerun adds nothing."""
+    t = Tables(spark, small)
+    opts = crawl.CrawlOptions(end=jobs.log_end(t.replies()))
+    store = crawl.CrawlStore(spark, tempfile.mkdtemp(prefix="crawl-"), t.checkpoints(), record_format=fmt)
+    crawl.crawl_run(store, t.replies(), opts)
+    blank = "" if fmt == "csv" else None
+    want = Counter(tuple(blank if v is None else v for v in r) for r in jobs.reply_crawl_load(spark, small).collect())
+    got = lambda: Counter(tuple(r)[:-1] for r in store.records().collect())
+    assert got() == want and want
+    assert crawl.crawl_run(store, t.replies(), opts).isEmpty()
+    assert got() == want

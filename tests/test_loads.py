@@ -1,8 +1,10 @@
 """Star loads: row accounting, key integrity, reruns, streams and file round trips."""
 
 import datetime as dt
+import json
 import os
 import tempfile
+import unicodedata
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -187,3 +189,46 @@ def test_records_to_star(spark, small):
     got = jobs.records_to_star(spark, small)
     assert got.count() > 0
     assert got.filter(F.col("source_name") != "SJC").count() == 0
+
+
+def _json_arrays(df, folder):
+    """The rows of ``df`` as two files of one array each, over many lines."""
+    rows = [json.loads(r) for r in df.toJSON().collect()]
+    os.makedirs(folder)
+    for k in range(2):
+        with open(os.path.join(folder, f"{k}.json"), "w", encoding="utf-8") as f:
+            json.dump(rows[k::2], f, ensure_ascii=k == 0, indent=1)
+
+
+def test_load_from_json_array_files(spark, small):
+    t, root = Tables(spark, small), tempfile.mkdtemp(prefix="json-")
+    _json_arrays(t.flat(), f"{root}/flat")
+    _json_arrays(t.nested(), f"{root}/nested")
+    wh = Warehouse(spark, f"{root}/wh", seed=t.dim_paths())
+    loads.json_file_load(wh, f"{root}/flat", f"{root}/nested")
+    assert _bag(wh.star()) == _bag(jobs.full_star_load(spark, small))
+    with open(f"{root}/flat/1.json", "a") as f:
+        f.write("]")
+    with open(f"{root}/flat/0.json", "w") as f:
+        f.write('[{"date": "01/01/2024",')  # cut off
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        loads.json_file_load(wh, f"{root}/flat", f"{root}/nested")
+
+
+def test_merged_products_keep_all_facts(spark, small):
+    wh, _ = jobs.run_full_load(spark, small)
+    before, members = wh.star().collect(), [r.type_name for r in wh.dim("type").collect()]
+    fold = lambda x: None if x is None else " ".join(unicodedata.normalize("NFC", x).lower().split())
+    facts, groups = Counter(r.type_name for r in before), {}
+    for name in members:
+        groups.setdefault(fold(name), []).append(name)
+    kept = {k: min(v, key=lambda n: (-facts[n], n or "")) for k, v in groups.items()}
+    got = {r.type_name: (r.merged, r.facts) for r in loads.merge_products(wh).collect()}
+    assert got == {kept[k]: (len(v), sum(facts[n] for n in set(v))) for k, v in groups.items()}
+    assert len(got) < len(members)
+    rest = [c for c in S.STAR_COLUMNS if c not in ("type_name", "purity", "category")]
+    want = Counter((kept[fold(r.type_name)], *(r[c] for c in rest)) for r in before)
+    reopened = Warehouse(spark, wh.root)
+    assert _bag(reopened.star(), ["type_name", *rest]) == want
+    loads.flat_load(reopened, Tables(spark, small).flat())  # later loads append to the rewritten facts
+    assert reopened.star().count() == len(before) + jobs.flat_accept(spark, small).count()

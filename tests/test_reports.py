@@ -131,3 +131,26 @@ def test_zero_prices_and_hours_of_nested_points(spark):
     got = rows(reports.zero_price_points(df), "branch_name", "type_name")
     assert got == {("x", None): (2, 2, 1, day(1), day(3)), ("x", "bar"): (1, 0, 1, day(2), day(2))}
     assert rows(reports.hour_profile(df), "hour") == {(12,): (2, 1), (9,): (2, 0)}
+
+
+def test_implausible_prices_and_series_without_them(spark):
+    facts = [
+        (day(1), FLAT, "bar", 100.0, 110.0), (day(1), FLAT, "bar", 100.0, 110.0),
+        (day(1), NESTED, "bar", 10.0, 1000.0),  # both bounds of a median of 100
+        (day(1), NESTED, None, 90.0, 100.0), (day(1), NESTED, None, 90.0, 90.0), (day(1), NESTED, None, 90.0, 95.0),
+        (day(1), FLAT, "bar", 9.9, 100.0), (day(1), FLAT, "bar", 0.0, 100.0), (day(1), FLAT, "bar", 0.0, 100.0),
+        (day(2), FLAT, "bar", 5.0, 0.0),  # a day without a sell price has no level
+        (day(4), FLAT, "bar", 7.0, 8.0), (day(5), FLAT, "bar", 7.0, 11.0),
+    ]
+    df = spark.createDataFrame(facts, "date_time date, source_name string, type_name string, buy_price double, sell_price double")
+    df = df.selectExpr("*", "'Hue' AS city", "'Mid' AS region", "12 AS hour")
+    odd = reports.implausible_prices(df)
+    got = sorted(((r.date_time, r.buy_price, r.day_median) for r in odd.collect()), key=str)
+    assert got == [(day(1), 0.0, 100.0), (day(1), 0.0, 100.0), (day(1), 9.9, 100.0), (day(2), 5.0, None)]
+    series = rows(reports.daily_price_series(reports.plausible_prices(df, odd), days=2), "source_name", "type_name", "date_time")
+    assert series == {
+        (FLAT, "bar", day(1)): (2, 100.0, 110.0, 110.0), (FLAT, "bar", day(2)): (0, 100.0, 110.0, 110.0),
+        (FLAT, "bar", day(3)): (0, 100.0, 110.0, 110.0), (FLAT, "bar", day(4)): (1, 7.0, 8.0, 59.0),
+        (FLAT, "bar", day(5)): (1, 7.0, 11.0, 9.5), (NESTED, "bar", day(1)): (1, 10.0, 1000.0, 1000.0),
+        (NESTED, None, day(1)): (3, 90.0, 95.0, 95.0),
+    }
