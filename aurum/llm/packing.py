@@ -7,6 +7,10 @@ left, finds by subset sums over bit sets the lengths that fill the window
 closest to its capacity, and repeats that combination as long as the counts
 allow.  Each combination uses up a length, so the plan is as small for a
 petabyte as for a page, and the pieces look up their place by rank.
+
+Pieces that carry their ids are as large as the corpus.  So each block of
+texts first seats those that fill whole sequences among themselves, in the
+same way.  Only the few that are left take part in the common plan and its join.
 """
 
 from __future__ import annotations
@@ -115,15 +119,18 @@ class TextEncoder:
 
 
 _PIECE = pa.struct([("id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
-_CUT = pa.schema([("block", pa.int64()), ("length", pa.int32()), ("pieces", pa.list_(_PIECE))])
-_PIECE_DDL = "id:long,start:long,doc_tokens:long,ids_crc32:long,ids:binary"
+_PLACES = pa.list_(pa.struct([("sequence_id", pa.int64()), ("offset", pa.int64())]))
+_CUT = pa.schema([("block", pa.int64()), ("length", pa.int32()), ("pieces", pa.list_(_PIECE)), ("places", _PLACES)])
+_PLACES_DDL = "array<struct<sequence_id:long,offset:long>>"
+_CUT_DDL = f"block long, length int, pieces array<struct<id:long,start:long,doc_tokens:long,ids_crc32:long,ids:binary>>, places {_PLACES_DDL}"
 
 
 def _cutter(vocabulary, window: int, end: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(vocabulary.value)
         last = np.array([end], "<u4").tobytes()
-        block = TaskContext.get().partitionId() << 32
+        task = TaskContext.get().partitionId()
+        block, sequence = task << 32, task + 1 << 40
         for batch in batches:
             for a, b in blocks(batch.column(1)):
                 part = batch.slice(a, b - a)
@@ -134,7 +141,14 @@ def _cutter(vocabulary, window: int, end: int, keep_ids: bool):
                     for start in range(0, n, window):
                         own = ids[4 * start : 4 * (start + window)]
                         by.setdefault(len(own) // 4, []).append({"id": row, "start": start, "doc_tokens": n, "ids_crc32": zlib.crc32(own), "ids": own if keep_ids else None})
-                yield pa.RecordBatch.from_pylist([{"block": block, "length": k, "pieces": v} for k, v in sorted(by.items())], _CUT)
+                seated: dict[int, list] = {}
+                if keep_ids:
+                    whole = [(n, own) for n, own in plan({k: len(v) for k, v in by.items()}, window) if sum(k * m for k, m in own.items()) == window]
+                    seated = {k: seats(rows, k, np.arange(sum(n * own.get(k, 0) for n, own in whole)), sequence) for k, rows in places(whole).items()}
+                    sequence += sum(n for n, _ in whole)
+                rows = [{"block": block, "length": k, "pieces": by[k][: len(v)], "places": v} for k, v in seated.items()]
+                rows += [{"block": block, "length": k, "pieces": v[len(seated.get(k, ())) :], "places": None} for k, v in sorted(by.items()) if len(v) > len(seated.get(k, ()))]
+                yield pa.RecordBatch.from_pylist(rows, _CUT)
                 block += 1
 
     return cut
@@ -199,16 +213,18 @@ def places(combinations: list[tuple[int, dict[int, int]]]) -> dict[int, np.ndarr
     return {k: np.array(v, np.int64) for k, v in out.items()}
 
 
+def seats(rows: np.ndarray, length: int, ranks: np.ndarray, first: int = 0) -> list[dict[str, int]]:
+    """Sequence, counted from ``first``, and offset of the pieces of one length with the given ranks."""
+    rows = rows[np.searchsorted(rows[:, 0], ranks, "right") - 1]
+    turn, at = np.divmod(ranks - rows[:, 0], rows[:, 1])
+    return [{"sequence_id": s, "offset": o} for s, o in zip((first + rows[:, 2] + turn).tolist(), (rows[:, 3] + at * length).tolist())]
+
+
 def _placer(table):
-    @F.arrow_udf("array<struct<sequence_id:long,offset:long>>")
+    @F.arrow_udf(_PLACES_DDL)
     def place(length: pa.Array, rank: pa.Array, n: pa.Array) -> pa.Array:
-        out = []
-        for size, first, count in zip(length.to_pylist(), rank.to_pylist(), n.to_pylist()):
-            rows, own = table[size], first + np.arange(count)
-            rows = rows[np.searchsorted(rows[:, 0], own, "right") - 1]
-            turn, at = np.divmod(own - rows[:, 0], rows[:, 1])
-            out.append([{"sequence_id": s, "offset": o} for s, o in zip((rows[:, 2] + turn).tolist(), (rows[:, 3] + at * size).tolist())])
-        return pa.array(out, pa.list_(pa.struct([("sequence_id", pa.int64()), ("offset", pa.int64())])))
+        own = zip(length.to_pylist(), rank.to_pylist(), n.to_pylist())
+        return pa.array([seats(table[size], size, first + np.arange(count)) for size, first, count in own], _PLACES)
 
     return place
 
@@ -223,14 +239,16 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cut = stage(rows.mapInArrow(_cutter(shared, window, end, keep_ids), f"block long, length int, pieces array<struct<{_PIECE_DDL}>>"))
-    number = cut.select("block", "length", F.expr("size(pieces.start)").cast("long").alias("n"))
+    cut = stage(rows.mapInArrow(_cutter(shared, window, end, keep_ids), _CUT_DDL))
+    left = cut.filter("places is null").drop("places")
+    number = left.select("block", "length", F.expr("size(pieces.start)").cast("long").alias("n"))
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     number = stage(number.withColumn("rank", F.coalesce(F.sum("n").over(before), F.lit(0))))
     counts = {r[0]: r[1] for r in number.groupBy("length").agg(F.sum("n")).collect()}
     place = _placer(places(plan(counts, window)))
     placed = number.withColumn("places", place("length", "rank", "n")).select("block", "length", "places")
-    out = cut.join(placed, ["block", "length"]).select("length", F.explode(F.arrays_zip("pieces", "places")).alias("p"))
+    seated = cut.filter("places is not null").unionByName(left.join(placed, ["block", "length"]))
+    out = seated.select("length", F.explode(F.arrays_zip("pieces", "places")).alias("p"))
     return out.select(
         F.col("p.pieces.id").alias("id"), F.col("p.pieces.start").alias("start"), F.col("length").cast("long").alias("length"),
         F.col("p.pieces.doc_tokens").alias("doc_tokens"), F.col("p.pieces.ids_crc32").alias("ids_crc32"), F.col("p.pieces.ids").alias("ids"),
