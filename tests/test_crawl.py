@@ -166,12 +166,12 @@ def test_stream_ingest_equals_full_span_crawl(spark, small):
 def test_crawl_into_record_files(spark, small, fmt):
     """Record files hold what the table of records holds, and a rerun adds nothing."""
     t = Tables(spark, small)
-    opts = crawl.CrawlOptions(end=jobs.log_end(t.replies()))
+    end = jobs.log_end(t.replies())
     store = crawl.CrawlStore(spark, tempfile.mkdtemp(prefix="crawl-"), t.checkpoints(), record_format=fmt)
-    crawl.crawl_run(store, t.replies(), opts)
+    crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end))
     blank = "" if fmt == "csv" else None
     want = Counter(tuple(blank if v is None else v for v in r) for r in jobs.reply_crawl_load(spark, small).collect())
     got = lambda: Counter(tuple(r)[:-1] for r in store.records().collect())
     assert got() == want and want
-    assert crawl.crawl_run(store, t.replies(), opts).isEmpty()
+    assert crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end)).isEmpty()
     assert got() == want
