@@ -2,9 +2,14 @@
 
 Every element of the page gets a density: its characters outside links per tag.
 The element with the largest sum of its children's densities holds the article.
-Elements beside it join it if they are as dense as the thinnest element on the
-path from the body to it.  Menus, forms, adverts, comments and the like are
-left out beforehand, by tag and by the words of their class, id and role.
+Every element of the page that is as dense as the thinnest one on the path to
+it belongs to the article too.  The text is what the element around all of them
+holds, with headings, lists and short paragraphs, but without lists of links.
+A page that marks its article by tag is taken at its word.
+
+Menus, forms, adverts, comments and the like are left out beforehand, by tag and
+by the words of their class, id and role.  Such a word alone does not suffice if
+the element holds the article, as wrappers like "no-sidebar" do.
 """
 
 from __future__ import annotations
@@ -36,17 +41,22 @@ ASIDE_NAMES = {
     "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Elements that mark the article, and those whose names say nothing about what they hold.
+MARKED = {"article", "main"}
+NAMELESS = {*MARKED, "body", "html"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that a following one of the listed kinds closes.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "aside", "chars", "linked", "tags", "sum")
+    __slots__ = ("tag", "parent", "children", "aside", "named", "text", "plain", "marked", "dense", "titled", "chars", "linked", "tags", "sum")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False, named: bool = False):
+        self.tag, self.parent, self.aside, self.named = tag, parent, aside, named
         self.children: list[Element | str] = []
-        self.chars = self.linked = self.tags = 0
+        self.marked = self.dense = self.titled = False
+        self.text = self.plain = self.chars = self.linked = self.tags = 0
         self.sum = 0.0
 
     @property
@@ -55,9 +65,11 @@ class Element:
 
 
 def _is_aside(tag: str, rest: str, inner: set[str]) -> bool:
-    if tag in ASIDE or (tag == "header" and not inner & {"article", "main"}) or _HIDDEN.search(rest):
-        return True
-    return tag not in ("article", "main", "body", "html") and any(ASIDE_NAMES & set(re.split(r"[^a-z]+", m.lower())) for m in _NAMES.findall(rest))
+    return tag in ASIDE or (tag == "header" and not inner & MARKED) or bool(_HIDDEN.search(rest))
+
+
+def _is_named(rest: str) -> bool:
+    return any(ASIDE_NAMES & set(re.split(r"[^a-z]+", m.lower())) for m in _NAMES.findall(rest))
 
 
 def parse(html: str) -> Element:
@@ -79,7 +91,7 @@ def parse(html: str) -> Element:
         while up is not root and not (tag in CLOSED_BY.get(up.tag, ()) or (up.tag == "p" and tag not in INLINE)):
             up = up.parent if up.tag in INLINE or up.tag == "p" else root
         here = up.parent if up is not root else here
-        new = Element(tag, here, bool(rest or tag in ASIDE or tag == "header") and _is_aside(tag, rest, {x.tag for x in _path(here)}))
+        new = Element(tag, here, bool(rest or tag in ASIDE or tag == "header") and _is_aside(tag, rest, {x.tag for x in _path(here)}), bool(rest) and _is_named(rest))
         here.children.append(new)
         here = here if tag in VOID or rest.endswith("/") and tag in INLINE else new
     return root
@@ -93,38 +105,88 @@ def _path(element: Element | None) -> list[Element]:
     return out
 
 
+def _parts(element: Element) -> list[Element]:
+    return [c for c in element.children if not isinstance(c, str) and not c.aside]
+
+
 def _order(root: Element) -> list[Element]:
-    """All elements outside asides, each before what it holds."""
+    """All elements outside asides in page order, each before what it holds."""
     out, todo = [], [root]
     while todo:
         x = todo.pop()
         out.append(x)
-        todo += [c for c in x.children if not isinstance(c, str) and not c.aside]
+        todo += reversed(_parts(x))
     return out
 
 
-def article(root: Element) -> list[Element]:
-    """The densest element, and those beside it of its kind that pass the threshold."""
+def _judge_names(root: Element) -> None:
+    """Makes asides of the elements named like one, except those that hold the article.
+
+    These hold an article or main element that is not itself named like an
+    aside or, on pages without one, most of the text outside links.
+    """
     order = _order(root)
     for x in reversed(order):
-        own = 0
-        for c in x.children:
-            if isinstance(c, str):
-                own += len("".join(c.split()))
-            elif not c.aside:
-                x.chars, x.linked, x.tags = x.chars + c.chars, x.linked + c.linked, x.tags + c.tags
-                x.sum += c.density if c.tag not in INLINE else 0
-                own += c.chars - c.linked if c.tag in INLINE else 0
-        x.chars += sum(len("".join(c.split())) for c in x.children if isinstance(c, str))
+        parts = _parts(x)
+        x.text = sum(len("".join(c.split())) for c in x.children if isinstance(c, str))
+        x.plain = 0 if x.tag == "a" else x.text + sum(c.plain for c in parts)
+        x.marked = any(c.marked or (c.tag in MARKED and not c.named) for c in parts)
+    for x in order:
+        if x.named and x.tag not in NAMELESS:
+            x.aside = not (x.marked if root.marked else 2 * x.plain > root.plain)
+
+
+def _measure(order: list[Element]) -> None:
+    for x in reversed(order):
+        own = x.text
+        for c in _parts(x):
+            x.chars, x.linked, x.tags = x.chars + c.chars, x.linked + c.linked, x.tags + c.tags
+            x.sum += c.density if c.tag not in INLINE else 0
+            own += c.chars - c.linked if c.tag in INLINE else 0
+            x.titled |= c.titled or c.tag == "h1"
+        x.chars += x.text
         x.tags += 1
         x.linked = x.chars if x.tag == "a" else x.linked
         x.sum += own / x.tags
-    outer = [x for x in order if x.tag not in INLINE]
-    best = max(outer, key=lambda x: x.sum)
-    least = min(x.density for x in _path(best))
-    if best.parent is None:
+
+
+def article(root: Element) -> list[Element]:
+    """The elements that hold the article, in page order; what they hold besides becomes an aside."""
+    _judge_names(root)
+    order = _order(root)
+    _measure(order)
+    best = max((x for x in order if x.tag not in INLINE), key=lambda x: x.sum)
+    path = _path(best)
+    least = min(x.density for x in path)
+    if least <= 0:
         return [best]
-    return [x for x in best.parent.children if x is best or not isinstance(x, str) and not x.aside and x.tag == best.tag and x.density >= least > 0]
+    on_path = set(path)
+    for x in reversed(order):
+        x.dense = x.tag not in INLINE and x.density >= least or any(c.dense for c in _parts(x))
+        x.aside = x.named and x.tag not in NAMELESS and x not in on_path and x.density < least
+    marked = [x for x in path if x.tag in MARKED]
+    if marked and marked[-1].tag == "article":
+        return [x for x in order if x is marked[-1] or x.tag == "article" and not x.named and x.density >= least and not any(y.tag in MARKED for y in _path(x.parent))]
+    if marked:
+        around = marked[-1]
+    else:
+        around = next(x for x in reversed(path) if x is best or any(c.dense and c not in on_path for c in _parts(x)))
+        around = next((x for x in _path(around) if x.titled), around)
+    _drop_links(around, best, on_path, least)
+    return [around]
+
+
+def _drop_links(around: Element, best: Element, path: set[Element], least: float) -> None:
+    """Makes asides of the blocks beside the article that consist mostly of links."""
+    todo = [around] if around is not best else []
+    while todo:
+        for c in _parts(todo.pop()):
+            if c is best or c.tag in INLINE or c.tag in HEADINGS or c.tag == "article":
+                continue
+            if c in path or c.dense and c.density < least:
+                todo.append(c)
+            elif c.density < least and 2 * c.linked > c.chars:
+                c.aside = True
 
 
 def text_blocks(elements: list[Element]) -> list[str]:

@@ -301,3 +301,30 @@ def test_main_text_of_pages(spark):
     df = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<p>cut <b>off</b> <a hre"), (5, "<nav>menu</nav>")], "page_id long, html string")
     got = {r.page_id: r.t for r in df.withColumn("t", pages.extract("html")).collect()}
     assert got == {1: "Head & line\nFirst part goes on\na < b, linked words", 2: "", 3: "", 4: "cut off", 5: ""}
+
+
+LINE = "A made-up sentence that is long enough to count as the text of an article."
+MANY = f"<p>{LINE}</p>" * 9
+LINKS = "<ul>" + "<li><a href=x>Some other page</a></li>" * 9 + "</ul>"
+
+
+@pytest.mark.parametrize("wrapper", ["no-sidebar", "elementor-widget", "share related"])
+def test_wrappers_named_like_asides_keep_their_article(wrapper):
+    want = "\n".join([LINE] * 9)
+    side = f'<div class="sidebar"><p>{LINE}</p></div>'
+    assert pages.main_text(f'<body>{LINKS}<div class="{wrapper}"><article>{MANY}</article></div>{side}</body>') == want
+    assert pages.main_text(f'<body>{LINKS}<div class="{wrapper}"><div>{MANY}</div></div>{side}</body>') == want
+    comments = f'<div id="comments"><article class="comment">{MANY * 3}</article></div>'
+    assert pages.main_text(f'<body><div class="{wrapper}"><article>{MANY}</article>{comments}</div></body>') == want
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_articles_keep_headings_leads_and_lists(tag):
+    inner = f"<h1>Title</h1><p>Lead</p><div>{MANY}</div><section><h2>More</h2><ul><li>one<li>two</ul><div><p>{LINE}</p></div></section>"
+    want = "\n".join(["Title", "Lead", *[LINE] * 9, "More", "one", "two", LINE])
+    assert pages.main_text(f"<body><div>{LINKS}</div><{tag}>{inner}</{tag}><div>{LINKS}</div></body>") == want
+
+
+def test_articles_in_parts_at_several_depths():
+    page = f"<body>{LINKS}<article>{MANY}</article><div><div><article><p>{LINE}</p></article></div></div></body>"
+    assert pages.main_text(page) == "\n".join([LINE] * 10)
