@@ -63,8 +63,8 @@ class WindowTable:
             at = at[keys[np.minimum(np.searchsorted(keys, own[at]), len(keys) - 1)] == own[at]]
             doc = np.searchsorted(words.first, at, "right") - 1
             for i, d in zip(at.tolist(), doc.tolist()):
-                items = i + length <= words.first[d + 1] and self.items.get(b" ".join(words.word(j) for j in range(i, i + length)))
-                if items:
+                items = self.items.get(b" ".join(words.word(j) for j in range(i, i + length))) if i + length <= words.first[d + 1] else None
+                if items is not None:
                     out[d]["hits"].append((i - int(words.first[d]), i - int(words.first[d]) + length - 1))
                     out[d]["items"].update(items)
         for x in out:
@@ -109,9 +109,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     The windows are counted first.  Up to ``PASS_WINDOWS`` go to the executors
     at once.  A larger benchmark is dealt by hash into parts of that size;
     rows are checkpointed between parts, so memory stays bounded.  Items
-    without id or words are left out, and null texts have no words.
+    without id give hits like any other, but no entry among the item ids.
+    Null texts have no words.
     """
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).filter("item is not null")
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
     windows = items.mapInArrow(_windows(size), "item string, length int, words binary").groupBy("length", "words").agg(F.collect_set("item").alias("items"))
     parts = -(-windows.count() // PASS_WINDOWS) or 1
     for k in range(parts):

@@ -114,13 +114,13 @@ def test_near_copies(spark, docs, no_docs, monkeypatch, group):
 def test_benchmark_windows(spark, docs, no_docs, monkeypatch):
     item, short = prose(30), "short Item, here"
     tests = spark.createDataFrame([(1, item), (2, short), (3, None), (4, "!!"), (None, "lost"), (1, item)], "item_id long, text string")
-    rows = [(1, "a b " + shout(item) + " c"), (2, "x SHORT item -- here"), (3, prose(20)), (4, None), (5, " ".join(item.split()[:12])), (6, prose(90) + " short item here")]
+    rows = [(1, "a b " + shout(item) + " c"), (2, "x SHORT item -- here"), (3, prose(20)), (4, None), (5, " ".join(item.split()[:12])), (6, prose(90) + " short item here"), (7, "is LOST")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     for windows in (1 << 20, 5):
         monkeypatch.setattr(contamination, "PASS_WINDOWS", windows)
         found = contamination.find_benchmark(texts, tests)
         got = {r.doc_id: (r.benchmark_hits.n_words, r.n, r.benchmark_hits.items, r.c) for r in found.withColumns({"n": contamination.hit_words(), "c": contamination.contaminated()}).collect()}
-        assert got == {1: (33, 30, ["1"], True), 2: (4, 3, ["2"], True), 3: (20, 0, [], False), 4: (0, 0, [], False), 5: (12, 0, [], False), 6: (93, 3, ["2"], False)}
+        assert got == {1: (33, 30, ["1"], True), 2: (4, 3, ["2"], True), 3: (20, 0, [], False), 4: (0, 0, [], False), 5: (12, 0, [], False), 6: (93, 3, ["2"], False), 7: (2, 1, [], True)}
     assert [r.text for r in contamination.cut_hits(found, "text").filter("doc_id < 3").orderBy("doc_id").collect()] == ["a b  c", "x "]
     assert contamination.drop_contaminated(docs, tests.limit(0)).count() == len(ROWS)
     assert contamination.drop_contaminated(no_docs, tests).columns == docs.columns
