@@ -146,20 +146,34 @@ def _has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, excerpt: int = 1000) -> ByteNetwork | None:
-    """A network trained on about ``per_language`` excerpts of each language.
+def sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int, excerpt: int) -> list[tuple[str, str]]:
+    """(language, excerpt) of ``per_language`` distinct texts of each language, or of all if there are fewer.
 
-    Rows without text or language teach nothing.  None if there is no other row.
-    The sample is drawn by a hash of the text, so it is the same on each run.
+    Those with the least hashes are taken, so the sample is the same on each
+    run and copies of a text count once.  The estimated number of distinct
+    texts only bounds how many rows are looked at.
     """
     docs = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    counts = {r[0]: r[1] for r in docs.groupBy(lang_col).count().collect()}
+    docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col, F.lit("sample")).alias("key"))
+    counts = {r[0]: r[1] for r in docs.groupBy("lang").agg(F.approx_count_distinct("key")).collect()}
     if not counts:
-        return None
-    part = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
-    drawn = F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1_000_000)) < part[F.col(lang_col)] * 1_000_000
-    at = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - excerpt, F.lit(0)) + 1).cast("int") + 1
-    rows = docs.filter(drawn).select(F.col(lang_col), F.substring(F.col(text_col), at, F.lit(excerpt))).limit(2 * per_language * len(counts)).collect()
+        return []
+    part = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * per_language / max(n, 1)))])
+    place = F.shiftrightunsigned("key", 11)
+    at = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int") + 1
+    drawn = docs.filter(place < part[F.col("lang")] * float(1 << 53)).select("lang", place.alias("place"), F.substring("text", at, F.lit(excerpt)).alias("part"))
+    taken: dict[str, list[str]] = {k: [] for k in sorted(counts)}
+    for lang, _, text in sorted(drawn.groupBy("lang", "place").agg(F.min("part")).collect()):
+        taken[lang] += [text] if len(taken[lang]) < per_language else []
+    return [(lang, text) for lang, own in taken.items() for text in own]
+
+
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, excerpt: int = 1000) -> ByteNetwork | None:
+    """A network trained on excerpts of up to ``per_language`` distinct texts of each language.
+
+    Rows without text or language teach nothing.  None if there is no other row.
+    """
+    rows = sample(docs, text_col, lang_col, per_language, excerpt)
     if not rows:
         return None
     network = ByteNetwork(sorted({r[0] for r in rows}))

@@ -182,6 +182,15 @@ def test_language_of_new_texts(spark):
     assert language.train(df.limit(0)) is None
 
 
+def test_copies_do_not_displace_a_language(spark):
+    rows = [(f"{x} {i}", x) for x in ("xa", "xb", "xc") for i in range(30)] + [("copied", "xb")] * 20_000 + [("few", "xd")] * 3
+    df = spark.createDataFrame(rows, "text string, lang string")
+    drawn = language.sample(df, "text", "lang", 20, 1000)
+    assert Counter(lang for lang, _ in drawn) == {"xa": 20, "xb": 20, "xc": 20, "xd": 1}
+    assert len(set(drawn)) == len(drawn)
+    assert language.train(df, per_language=20).labels == ["xa", "xb", "xc", "xd"]
+
+
 def test_network_gradient():
     network = language.ByteNetwork(["a", "b"])
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
