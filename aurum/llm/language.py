@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from aurum.llm.words import blocks, text_bytes
 
 UNKNOWN = "und"
+#: Share of the way from a mere guess among the languages to certainty that a text must reach to count as one of them.
+LEAST_CERTAINTY = 0.05
 WINDOW = 128
 ROWS = 2048
 RESULT = "struct<lang:string,score:double>"
@@ -181,6 +183,27 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_l
     return network
 
 
+def least_score(network: ByteNetwork) -> float:
+    """Score below which the network can't tell a text's language.
+
+    A guess among n languages has the score 1 / n.  Clean texts are far above
+    it, even single words; texts that fit all languages equally stay near it.
+    """
+    n = len(network.labels)
+    return (1 + LEAST_CERTAINTY * (n - 1)) / n if n > 1 else 0.5
+
+
+def drop_unidentified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without texts that hold no letter or whose language can't be told.
+
+    If no row has a language to learn from, all texts with letters stay.
+    """
+    network = train(docs, text_col, lang_col)
+    if network is None:
+        return docs.filter(F.col(text_col).rlike(r"\p{L}"))
+    return docs.filter(predictor(network)(text_col)["score"] >= least_score(network))
+
+
 def predictor(network: ByteNetwork | None):
     """Column function: text to (lang, score).
 

@@ -14,9 +14,8 @@ from aurum.sources.tables import table_path
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts in which no language can be told, as they hold no letter."""
-    predict = language.predictor(language.train(docs))
-    return docs.filter(predict("text")["lang"] != language.UNKNOWN)
+    """Drops texts in which no language can be told: those without a letter or barely better than a guess."""
+    return language.drop_unidentified(docs)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

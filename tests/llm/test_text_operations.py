@@ -191,6 +191,18 @@ def test_copies_do_not_displace_a_language(spark):
     assert language.train(df, per_language=20).labels == ["xa", "xb", "xc", "xd"]
 
 
+def test_texts_of_no_language_are_dropped(spark, monkeypatch):
+    df = spark.createDataFrame([("some words", None), ("12 !", None), ("", None), (None, None)], "text string, lang string")
+    kept = lambda: [r.text for r in language.drop_unidentified(df).collect()]
+    assert kept() == ["some words"]
+    network = language.ByteNetwork(["xa", "xb", "xc"])
+    network.weights["out"][:] = 0
+    monkeypatch.setattr(language, "train", lambda *_: network)
+    assert kept() == []
+    network.weights["bias"][1] = 1
+    assert kept() == ["some words"]
+
+
 def test_network_gradient():
     network = language.ByteNetwork(["a", "b"])
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
