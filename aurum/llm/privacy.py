@@ -1,10 +1,10 @@
 """Removal of personal data, and of the terms that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern.  A name or place next to them can reveal them just as well.  So the
-corpus tells how much a term says about a value beside it: the pointwise mutual
+pattern.  A name or place can reveal them just as well.  So the corpus tells how
+much a term says about a value in the same document: the pointwise mutual
 information of both, as a share of the value's own information content.  Terms
-above a threshold are removed together with the value.
+above a threshold are removed wherever they stand, also without the value.
 
 All steps are column expressions, joins and groupings.
 """
@@ -24,15 +24,13 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-#: Characters on each side of a value in which terms are looked for.
-NEARBY = 60
 _OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 _TERM = r"\p{L}{3,}+"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def find_all(text: Column, pattern: str) -> Column:
-    """All matches, leftmost first and without overlap, as start, end and value in code points."""
+def find_all(text: Column, pattern: str, keep=lambda value: F.lit(True)) -> Column:
+    """Matches that pass ``keep``, leftmost first and without overlap, as start, end and value in code points."""
     parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap"))
     zero = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("out"))
 
@@ -40,7 +38,7 @@ def find_all(text: Column, pattern: str) -> Column:
         start = s["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.when(x["value"].isNull(), s).otherwise(F.struct(end.alias("at"), F.array_append(s["out"], span).alias("out")))
+        return F.when(x["value"].isNull(), s).otherwise(F.struct(end.alias("at"), F.when(keep(x["value"]), F.array_append(s["out"], span)).otherwise(s["out"]).alias("out")))
 
     return F.aggregate(parts, zero, step)["out"]
 
@@ -77,57 +75,63 @@ def _marked(kind: str) -> Column:
     return F.transform(kind, lambda x: F.struct(number, x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value")))
 
 
-def _nearby(text: Column, spans: Column) -> Column:
-    """For each span its value and surroundings: the text beside it, cut at whole words."""
-    def sides(x: Column) -> Column:
-        start = F.greatest(x["start"] - NEARBY, F.lit(0))
-        left = text.substr(start + 1, x["start"] - start)
-        left = F.when(start > 0, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
-        right = F.regexp_replace(text.substr(x["end"] + 1, F.lit(NEARBY)), r"\p{L}+\z", "")
-        return F.array(
-            F.struct(F.lower(x["value"]).alias("value"), (x["start"] - F.length(left)).alias("start"), left.alias("side")),
-            F.struct(F.lower(x["value"]).alias("value"), x["end"].alias("start"), right.alias("side")),
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of each span, so that all else keeps its position."""
+    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))))
+    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(s: Column, x: Column) -> Column:
+        start = F.greatest(s["at"], x["start"])
+        return F.when(x["end"] <= s["at"], s).otherwise(
+            F.struct(x["end"].alias("at"), F.concat(s["out"], text.substr(s["at"] + 1, start - s["at"]), F.repeat(F.lit(" "), x["end"] - start)).alias("out"))
         )
 
-    return F.flatten(F.transform(spans, sides))
+    done = F.aggregate(ordered, zero, step)
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(done["out"], text.substr(done["at"] + 1, F.length(text))))
+
+
+def _terms(text: str) -> Column:
+    """One row for each distinct term of a text, in lower case."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)))
+    return F.explode(F.array_distinct(F.transform(found, F.lower))).alias("term")
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame, text_col: str, threshold: float, passages: int) -> DataFrame:
-    """(value, term) pairs whose term discloses at least ``threshold`` of the value's information.
+def revealing_terms(rows: DataFrame, threshold: float, texts: int) -> DataFrame:
+    """Terms that disclose at least ``threshold`` of the information of some value.
 
-    A pair must stand in ``passages`` different surroundings, so copies of one
-    text prove nothing.  The term's frequency is counted over the whole corpus.
+    ``rows`` holds row, key (a hash of the whole text), spans and the text
+    outside them.  Value and term must share ``texts`` different texts, so
+    copies of one text prove nothing.  Terms too frequent to disclose a value
+    are left out before the pairs are made.
     """
-    pairs = near.groupBy("value", "term", "passage").agg(F.count("*").alias("n"))
-    pairs = stage(pairs.groupBy("value", "term").agg(F.sum("n").alias("both"), F.count("*").alias("passages")).filter(F.col("passages") >= passages))
-    words = docs.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    values = near.groupBy("value").agg(F.countDistinct("row").alias("n_value"))
-    rows = docs.count()
-    content = F.log2(F.lit(float(rows)) / F.col("n_value"))
-    given = F.log2(F.least(F.lit(1.0), F.col("both") / F.col("n_term")))
-    told = pairs.join(terms, "term").join(values, "value").filter((content > 0) & (1 + given / content >= threshold))
-    return told.select("value", "term")
-
-
-def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9, passages: int = 3) -> DataFrame:
+    total = float(rows.count())
+    values = rows.select("row", "key", F.explode(F.array_distinct(F.transform("spans", lambda x: F.lower(x["value"])))).alias("value"))
+    shared = values.groupBy("value", "key").agg(F.count("*").alias("n")).groupBy("value").agg(F.sum("n").alias("n_value"), F.count("*").alias("texts"))
+    shared = shared.filter((F.col("texts") >= texts) & (F.col("n_value") < total)).drop("texts")
+    held = stage(values.join(shared, "value"))
+    terms = rows.select(_terms("text")).groupBy("term").agg(F.count("*").alias("n_term")).filter(F.col("n_term") >= texts)
+    beside = rows.select("row", "text").join(held.select("row").distinct(), "row", "left_semi").select("row", _terms("text"))
+    content = F.log2(F.lit(total) / F.col("n_value"))
+    share = lambda both: 1 + F.log2(F.least(F.lit(1.0), both / F.col("n_term"))) / content
+    pairs = beside.join(terms, "term").join(held, "row").filter(share(F.col("n_value")) >= threshold)
+    pairs = pairs.groupBy("value", "term", "n_value", "n_term", "key").agg(F.count("*").alias("n"))
+    pairs = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
+    return pairs.filter((F.col("texts") >= texts) & (share(F.col("both")) >= threshold)).select("term").distinct()
+
+
+def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9, texts: int = 3) -> DataFrame:
     """id and ``spans`` of each row: kind, start and end, by kind and start; null texts count as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spans = rows.select("id", "text", *[c.alias(k) for k, c in personal_data(text).items()])
-    base = F.concat(*[_marked(k) for k in PATTERNS])
-    spans = spans.select("id", "text", base.alias("spans"))
-    spans = stage(spans.select("id", "spans", _nearby(text, F.col("spans")).alias("near")).withColumn("row", F.monotonically_increasing_id()))
-    near = spans.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    near = near.select("row", "value", "start", F.xxhash64("side").alias("passage"), F.explode(find_all(F.col("side"), _TERM)).alias("t"))
-    near = stage(near.select("row", "value", "passage", F.lower("t.value").alias("term"), (F.col("start") + F.col("t.start")).alias("start"), (F.col("start") + F.col("t.end")).alias("end")))
-    told = near.join(revealing_terms(near, docs, text_col, threshold, passages), ["value", "term"])
-    term = F.struct(F.lit(len(PATTERNS)).alias("kind"), "start", "end")
-    told = told.groupBy("row").agg(F.array_sort(F.collect_set(term)).alias("terms"))
+    spans = spans.select("id", "text", F.concat(*[_marked(k) for k in PATTERNS]).alias("spans"))
+    rows = stage(spans.select("id", "spans", F.xxhash64(text).alias("key"), _blanked(text, F.col("spans")).alias("text")).withColumn("row", F.monotonically_increasing_id()))
+    told = stage(revealing_terms(rows, threshold, texts))
+    told = stage(rows.select("row", _terms("text")).join(told, "term").groupBy("row").agg(F.collect_set("term").alias("terms")))
     bare = F.transform("spans", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    free = lambda t: ~F.exists("spans", lambda x: (x["start"] < t["end"]) & (t["start"] < x["end"]))
-    both = spans.join(told, "row", "left")
-    return both.select("id", F.when(F.col("terms").isNull(), bare).otherwise(F.concat(bare, F.filter("terms", free))).alias("spans"))
+    found = find_all(F.col("text"), _TERM, lambda value: F.array_contains("terms", F.lower(value)))
+    found = F.transform(found, lambda x: F.struct(F.lit(len(PATTERNS)).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    return rows.join(told, "row", "left").select("id", F.when(F.col("terms").isNull(), bare).otherwise(F.concat(bare, found)).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -312,6 +312,18 @@ def test_terms_that_reveal_a_value(spark):
     assert terms == {"Quentin"}
 
 
+def test_revealing_terms_are_found_in_whole_documents(spark):
+    # Made-up names and addresses: one far from the value, one in a fixed signature, and one text without the value.
+    sign = " -- with the very best regards from all of us here at the office of Rosalind, r@mail.example, who answers within a day or two of your call"
+    rows = [(i, f"Quentin {prose(60)} q@mail.example {prose(60)} QUENTIN") for i in range(5)] + [(5, "ask Quentin")]
+    rows += [(10 + i, prose(30) + sign) for i in range(5)] + [(20, "Bertram b@mail.example")] * 5
+    rows += [(30 + i, prose(60) + sign.replace("Rosalind, r@mail.example", "")) for i in range(300)]
+    found = privacy.find_personal(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = dict(rows)
+    terms = Counter(texts[r.id][s.start : s.end] for r in found.collect() for s in r.spans if s.kind == len(privacy.PATTERNS))
+    assert terms == {"Quentin": 6, "QUENTIN": 5, "Rosalind": 5}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie notice">We use cookies</div><article><h1>Head &amp; line</h1><p><b>First
   part<br>goes on<p>a < b, <a href="x">linked</a> words</p><div id="comments"><p>I disagree with all of this, and at length</p></div>
