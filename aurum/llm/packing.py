@@ -58,6 +58,7 @@ def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     two, one, own, after = kind[:-3], kind[1:-2], kind[2:-1], kind[3:]
     wide = np.append(_WIDE_SPACE[data[1:]], True) if len(data) else np.empty(0, bool)
     seen = (after >= _LETTER) | ((after == _NONE) & ~wide)
+    seen[offsets[1:][np.diff(offsets) > 0] - 1] = False  # nothing follows the end of a text
     start = (own == _SPACE) & seen
     start |= (one == _LETTER) & (own == _MARK)
     start |= (one >= _LETTER) & ((own == _SPACE) | (own == _BREAK))

@@ -139,6 +139,13 @@ def test_encoder_equals_the_tokenizer(vocabulary):
     assert encoder.encode(pa.array(texts)) == [x.tobytes() for x in encoder.direct(texts)]
 
 
+def test_parts_do_not_depend_on_the_next_text():
+    texts = ["a  ", "b", "", " \n ", "é", "  ", "c d"]
+    starts = lambda own: packing.part_starts(np.frombuffer("".join(own).encode(), np.uint8), np.cumsum([0, *[len(t.encode()) for t in own]])).tolist()
+    at = np.cumsum([0, *[len(t.encode()) for t in texts]])
+    assert starts(texts) == [int(a) + x for a, t in zip(at, texts) for x in starts([t])]
+
+
 def test_packing_restores_all_texts(docs, no_docs, vocabulary):
     rows = packing.pack(docs, vocabulary, window=64).collect()
     whole, sequences = defaultdict(list), defaultdict(list)
