@@ -198,6 +198,23 @@ def _score_texts(shared):
     return run
 
 
+def least_shared(words: DataFrame) -> int:
+    """Number of occurrences ``n`` from which on a word is sent to every executor.
+
+    At most ``SHARED_WORDS`` words have it.  Words are counted by the first
+    four digits of ``n``, so the counts stay few in any corpus.  The words
+    below it are joined; with so many more frequent ones, none of them holds
+    more than a tiny share of the rows.
+    """
+    step = F.pow(F.lit(10), F.greatest(F.length(F.col("n").cast("string")) - 4, F.lit(0))).cast("long")
+    least, held = (1 << 63) - 1, 0
+    for n, own in words.groupBy((F.col("n") - F.col("n") % step).alias("n")).count().orderBy(F.desc("n")).collect():
+        if held + own > SHARED_WORDS:
+            break
+        least, held = n, held + own
+    return least
+
+
 def score_texts(docs: DataFrame, vocabulary: str, learn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores of all rows, learned from those where the column ``learn`` is true.
 
@@ -226,12 +243,7 @@ def score_texts(docs: DataFrame, vocabulary: str, learn, id_col: str = "doc_id",
     mass, subwords = total + 2, DISCOUNT * (distinct - (texts > 0)) + 1
     end = float(np.log10((texts + 1) / mass))
     scored = stage(words.mapInArrow(_score_words(send((pieces, table)), mass, subwords), "key long, n long, known long, score double"))
-    often = scored.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    least, held = 10_001, 0
-    for n, own in often:
-        if held + own > SHARED_WORDS:
-            break
-        least, held = n, held + own
+    least = least_shared(scored)
     shared = scored.filter(F.col("n") >= least).select("key", "known", "score").toArrow().sort_by("key")
     columns = tuple(c.to_numpy() for c in shared.columns)
     schema = "id long, learn boolean, words long, seen long, base double, lattice double, rest array<long>"

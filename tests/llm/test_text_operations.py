@@ -286,6 +286,13 @@ def test_text_scores(docs, no_docs, monkeypatch, shared):
     assert scoring.score_texts(no_docs, path, F.lit(True)).count() == 0
 
 
+def test_shared_words_stay_within_their_bound(spark, monkeypatch):
+    words = spark.createDataFrame([(n,) for n in (5, 9_999, 20_000, 30_000, 1_234_567, 50_000_000)], "n long")
+    for bound, least in ((3, 30_000), (2, 1_234_000), (0, (1 << 63) - 1), (9, 5)):
+        monkeypatch.setattr(scoring, "SHARED_WORDS", bound)
+        assert scoring.least_shared(words) == least
+
+
 #: Made-up personal data.
 PRIVATE = [
     (1, "mail Ab.c_1@x-y.example.org_z@q.example, or a@b"), (2, "1.2.3.4.5.6.7.8 and 999.1.1.1 and 010.0.0.255"), (3, "4539 1488 0343 6467, 4539148803436468, 12 34"),
