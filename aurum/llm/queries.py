@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.llm import contamination, exact, language, near, packing, pages, privacy, quality, scoring, sharding
+from aurum.llm import contamination, divergence, exact, language, near, neighbours, packing, pages, privacy, quality, scoring, sharding
 from aurum.sources.tables import table_path
 
 SHARDS = 40
@@ -109,3 +109,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, without menus, adverts and the like."""
     out = _table(spark, folder, "pages").select("page_id", "url", pages.extract("html").alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, found among all."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return divergence.divergence(_table(spark, folder, "documents"))

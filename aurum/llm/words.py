@@ -28,6 +28,8 @@ def _table(separator) -> bytes:
 WHITE_SPACE = _table(lambda c: c == 32 or 9 <= c <= 13)
 # Words are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
 SYMBOLS = _table(lambda c: c < 128 and not (48 <= c <= 57 or 97 <= c <= 122))
+# Words are runs of ASCII letters and all characters beyond ASCII.
+LETTERS = _table(lambda c: c < 128 and not 97 <= c <= 122)
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
