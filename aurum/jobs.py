@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aurum import schemas as S
 from aurum.functions import parse, products, text
 from aurum.operators import branches, dimensions, flat, nested, replies, reports
-from aurum.plans import crawl, loads
+from aurum.plans import corrections, crawl, loads
 from aurum.sinks import records as record_files
 from aurum.streaming import loads as streaming
 from aurum.plans.warehouse import Warehouse, shared_scratch
@@ -636,16 +636,18 @@ def record_json_append(spark: SparkSession, tables_dir: str, cut=None) -> DataFr
     """Records of days up to ``cut`` appended, then those of later days, to one
     JSON record folder; the folder read back.  The default cut is the middle
     day of the requested-day span."""
-    recs = reply_flatten(spark, tables_dir)
+    root = shared_scratch(spark)
+    # Two runs and the middle day read the records, so they are taken from the replies once.
+    reply_flatten(spark, tables_dir).write.parquet(f"{root}/records")
+    recs = spark.read.parquet(f"{root}/records")
     day = parse.flat_date(F.col("date"))
     if cut is None:
         lo, hi = recs.agg(F.min(day), F.max(day)).first()
         cut = lo + (hi - lo) / 2 if lo is not None else None
-    path = f"{shared_scratch(spark)}/records_json"
-    first = day <= F.lit(cut) if cut is not None else F.lit(True)
-    record_files.append_json(recs.filter(first), path)
-    record_files.append_json(recs.filter(~first | day.isNull()), path)
-    return record_files.read_json(spark, path)
+    first = F.coalesce(day <= F.lit(cut).cast("date"), F.lit(False))
+    record_files.append_json(recs.filter(first), f"{root}/records_json")
+    record_files.append_json(recs.filter(~first), f"{root}/records_json")
+    return record_files.read_json(spark, f"{root}/records_json")
 
 
 def records_as_quotes(records_df: DataFrame) -> DataFrame:
@@ -684,6 +686,25 @@ def incremental_flat_load(spark: SparkSession, tables_dir: str, last_loaded=None
     return _star(wh, [r1, r2])
 
 
+def quote_corrections(spark: SparkSession, tables_dir: str, split: int | None = None) -> DataFrame:
+    """All flat quotes with their replaced versions marked as deleted.
+
+    Quotes get their record ids in the order in which the service publishes
+    them.  Those up to the id ``split`` (default: the middle one) are loaded
+    first, then the later ones, which correct some of the earlier.
+    """
+    t = Tables(spark, tables_dir)
+    wh = new_warehouse(spark, tables_dir)
+    record = F.col("payload.Id")
+    if split is None:
+        lo, hi = t.flat().agg(F.min(record), F.max(record)).first()
+        split = (lo + hi) // 2 if lo is not None else 0
+    early = F.coalesce(record <= split, F.lit(True))
+    for part in (early, ~early):
+        corrections.load_quotes(wh, t.flat().filter(part))
+    return corrections.quotes(wh)
+
+
 # ---------------------------------------------------------------------------
 # Streaming loads
 # ---------------------------------------------------------------------------

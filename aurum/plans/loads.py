@@ -9,13 +9,13 @@ only orchestrates; no row passes through it.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aurum import schemas as S
@@ -49,6 +49,10 @@ class LoadOptions:
     # has already appended are not appended again.
     resume: bool = False
 
+    def recorded_at_column(self) -> Column:
+        at = F.lit(self.recorded_at) if self.recorded_at is not None else F.current_timestamp()
+        return at.cast("timestamp").alias("recorded_at")
+
 
 @dataclass
 class LoadResult:
@@ -78,8 +82,8 @@ def _maintain_dims(wh: Warehouse, accepted: DataFrame, source: tuple, update_sou
     wh.publish_dim("source", dimensions.upsert_source(wh.dim("source"), loaded, name, url, desc, update_source))
 
 
-def assemble_facts(accepted: DataFrame, dims: dict[str, DataFrame], source_name: str, opts: LoadOptions) -> DataFrame:
-    """Accepted rows with the four foreign keys and the audit columns.
+def assemble_facts(accepted: DataFrame, dims: dict[str, DataFrame], source_name: str, opts: LoadOptions, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted rows with the four foreign keys, the audit columns and those named in ``keep``.
 
     Each lookup maps a natural key to the lowest member id; the lookups
     are small, so the optimizer broadcasts them when their size allows.
@@ -96,13 +100,12 @@ def assemble_facts(accepted: DataFrame, dims: dict[str, DataFrame], source_name:
     rows = rows.join(dimensions.time_ids(dims["time"]), ["day", "month", "year", "hour"], "left")
     src = dimensions.source_ids(dims["source"]).filter(F.col("source_name") == source_name)
     rows = rows.withColumn("source_name", F.lit(source_name)).join(src, "source_name", "left")
-    recorded_at = F.lit(opts.recorded_at) if opts.recorded_at is not None else F.current_timestamp()
     return rows.select(
         "buy_price",
         "sell_price",
         F.lit(opts.unit).alias("unit"),
         F.lit(0).alias("is_deleted"),
-        recorded_at.cast("timestamp").alias("recorded_at"),
+        opts.recorded_at_column(),
         F.lit(opts.recorded_by).alias("recorded_by"),
         "source_id",
         "type_id",
@@ -111,6 +114,7 @@ def assemble_facts(accepted: DataFrame, dims: dict[str, DataFrame], source_name:
         F.lit(opts.load_id).alias("load_id"),
         "year",
         "month",
+        *keep,
     )
 
 
@@ -134,26 +138,42 @@ def without_written(facts: DataFrame, written: DataFrame) -> DataFrame:
     return facts.join(seen, cond, "left_anti")
 
 
+def without_own(facts: DataFrame, written: DataFrame, opts: LoadOptions) -> DataFrame:
+    """Facts that an earlier attempt of the same load hasn't written yet, repeats counted.
+
+    If more rows have come in since that attempt, theirs remain.
+    """
+    fields = [c for c in S.FACT.fieldNames() if c != "recorded_at"]
+    own = written.filter(F.col("load_id") == opts.load_id)
+    return facts.select(*fields).exceptAll(own.select(*fields)).select("*", opts.recorded_at_column())
+
+
 def commit(wh: Warehouse, loads: list[Prepared]) -> list[LoadResult]:
     """Append the facts of all ``loads`` in one write, then store their reports.
 
     The write commits as a whole, so a failure leaves no facts of any of them.
+    A load that may be repeated is noted before the write.  Only if it was
+    noted before can it have facts already, and only then are facts searched.
     """
     pending = []
     for p in loads:
-        if p.opts.resume and not wh.facts().filter(F.col("load_id") == p.opts.load_id).isEmpty():
-            continue
         facts = p.facts
+        if p.opts.resume:
+            if wh.has_load("loads", "started", p.opts.load_id):
+                facts = wh.stage("missing_facts", without_own(facts, wh.facts(), p.opts))
+            else:
+                wh.note_load("started", p.opts.load_id)
         if p.opts.dedupe:
             facts = wh.stage("guarded_facts", without_written(wh.stage("new_facts", facts), wh.facts()))
         pending.append(facts)
-    if pending:
-        wh.append_facts(reduce(DataFrame.unionByName, pending))
-    out = []
-    for p in loads:
-        wh.write_load("reports", "load_report", p.opts.load_id, _report(wh, p))
-        out.append(LoadResult(p.opts.load_id, p.source_name, wh.read_load("reports", "load_report", p.opts.load_id)))
-    return out
+    wh.append_facts(reduce(DataFrame.unionByName, pending))
+    return [store_report(wh, p) for p in loads]
+
+
+def store_report(wh: Warehouse, p: Prepared) -> LoadResult:
+    """Write the report of a load whose facts are committed."""
+    wh.write_load("reports", "load_report", p.opts.load_id, _report(wh, p))
+    return LoadResult(p.opts.load_id, p.source_name, wh.read_load("reports", "load_report", p.opts.load_id))
 
 
 def _report(wh: Warehouse, p: Prepared) -> DataFrame:
@@ -182,8 +202,11 @@ def flat_load(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) ->
     return commit(wh, [prepare_flat(wh, raw, opts)])[0]
 
 
-def prepare_flat(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None) -> Prepared:
-    """Quarantine flat quote rows that fail, and add what the rest needs to the dimensions."""
+def prepare_flat(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None, keep: Sequence[str] = ()) -> Prepared:
+    """Quarantine flat quote rows that fail, and add what the rest needs to the dimensions.
+
+    ``keep`` names further columns of accepted rows that the facts carry.
+    """
     opts = opts or LoadOptions()
     validated = flat.validate(raw)
     if opts.after or opts.until:
@@ -198,7 +221,7 @@ def prepare_flat(wh: Warehouse, raw: DataFrame, opts: LoadOptions | None = None)
     accepted = branches.with_place(acc, flat_place_map(wh, acc))
     source = opts.flat_source
     _maintain_dims(wh, accepted, source, update_source=True)
-    return Prepared(FLAT_LOAD, source[0], acc, assemble_facts(accepted, wh.dims(), source[0], opts), opts)
+    return Prepared(FLAT_LOAD, source[0], acc, assemble_facts(accepted, wh.dims(), source[0], opts, keep), opts)
 
 
 def _in_range_cond(opts: LoadOptions):
@@ -298,14 +321,20 @@ def merge_products(wh: Warehouse) -> DataFrame:
     return groups.select("type_name", "purity", "category", "merged", "facts")
 
 
-def load_mark(wh: Warehouse, name: str = FLAT_LOAD):
-    """Last loaded day of the incremental load ``name`` (None before the first run)."""
+_MARKS = "load_id string, mark date"
+
+
+def _marks(wh: Warehouse) -> DataFrame:
+    """Finished incremental loads, each with the day up to which it went."""
     try:
-        marks = wh.read_table("marks", name)
+        return wh.read_table("marks", FLAT_LOAD).select("load_id", "mark")
     except AnalysisException:
-        return None
-    row = marks.agg(F.max_by("mark", "version")).first()
-    return row[0] if row else None
+        return wh.spark.createDataFrame([], _MARKS)
+
+
+def load_mark(wh: Warehouse) -> dt.date | None:
+    """Last day that an incremental load has covered (None before the first one)."""
+    return _marks(wh).agg(F.max("mark")).first()[0]
 
 
 #: Start an incremental load after the last day that one has loaded.
@@ -317,12 +346,15 @@ def incremental_flat_load(wh: Warehouse, raw: DataFrame, end: dt.date, last_load
     """Load flat quotes of the days after ``last_loaded`` up to ``end``, then move the mark to ``end``.
 
     ``last_loaded`` None means no lower bound.  The mark is stored after the
-    facts are committed.  The load is named for its range, so a run that
-    stopped in between appends nothing when it is repeated.
+    facts are committed, and never moves back.  Every finished run counts, so
+    late rows or another feed can be loaded over days that are loaded already.
+    A run that stopped is taken up again by the next one over the same days,
+    which appends only what is missing: a run is named for its days and the
+    number of finished runs over them.
     """
     last = load_mark(wh) if last_loaded is SAVED_MARK else last_loaded
-    o = replace(opts or LoadOptions(), after=last, until=end, load_id=f"days-{last}-{end}", resume=True)
-    result = flat_load(wh, raw, o)
-    mark = wh.spark.createDataFrame([(end, time.time_ns())], "mark date, version long")
-    wh.write_table("marks", FLAT_LOAD, mark.coalesce(1))
+    days = f"days-{last}-{end}-"
+    run = f"{days}{_marks(wh).filter(F.col('load_id').startswith(days)).count()}"
+    result = flat_load(wh, raw, replace(opts or LoadOptions(), after=last, until=end, load_id=run, resume=True))
+    wh.write_table("marks", FLAT_LOAD, wh.spark.createDataFrame([(run, end)], _MARKS).coalesce(1))
     return result

@@ -6,10 +6,12 @@ Layout under ``root``::
     _versions/              log of published versions (dim, version, path)
     facts/year=/month=/     fact rows, appended per load
     dims/facts/v<N>-<id>/   fact rows after a rewrite, which replace those before
+    months/<table>/<id>/    months of a table that is rewritten month by month
     quarantine/<load>/load_id=   rejected rows with their reason
     reports/load_report/load_id= load reports
+    loads/started, loads/finished  one entry per load that can be repeated
     staging/<id>/<name>/    intermediate tables that cut long lineages
-    marks/<name>/           load marks (last loaded day) per version
+    marks/<name>/           finished incremental loads and their last day
 
 A new dimension version is written to a fresh folder and only then logged,
 so readers never see a half-written version and a version is never
@@ -20,6 +22,7 @@ commits: a failed load adds nothing.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -41,10 +44,15 @@ _VERSION_LOG = T.StructType(
 def shared_scratch(spark: SparkSession, name: str = "aurum") -> str:
     """A fresh folder under ``spark.checkpoint.dir``, which names a shared file system.
 
-    A session without that setting uses its SQL warehouse folder, which is
-    shared as well.
+    Only a session that runs in one process may lack that setting; it uses its
+    SQL warehouse folder.  On a cluster, executors would each write to a disk
+    of their own, so the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
@@ -136,6 +144,20 @@ class Warehouse:
         df = self._try_read(self._facts_path(), S.FACT)
         return df if df is not None else self.spark.createDataFrame([], S.FACT)
 
+    # -- tables kept by month ----------------------------------------------
+    def months(self, table: str, schema: T.StructType, months: list[tuple[int, int]] | None = None) -> DataFrame:
+        """Current rows of a table that is kept by month; with ``months`` (year, month), only of those."""
+        names = [n for n in self._current if n.startswith(f"{table}/")] if months is None else [f"{table}/{y}-{m}" for y, m in months]
+        paths = [self._current[n][1] for n in names if n in self._current]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def replace_months(self, table: str, rows: DataFrame, months: list[tuple[int, int]]) -> None:
+        """Put ``rows`` in place of these months of a table; readers see all of them change at once."""
+        path = self.path("months", table, uuid.uuid4().hex)
+        parts = rows.withColumns({"of_year": F.col("year"), "of_month": F.col("month")}).hint("rebalance", F.col("of_year"), F.col("of_month"))
+        parts.write.partitionBy("of_year", "of_month").parquet(path)
+        self._log_versions({f"{table}/{y}-{m}": (self.version(f"{table}/{y}-{m}") + 1, f"{path}/of_year={y}/of_month={m}") for y, m in months})
+
     # -- other tables ------------------------------------------------------
     def write_table(self, kind: str, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(kind, name))
@@ -147,6 +169,18 @@ class Warehouse:
     def read_load(self, kind: str, name: str, load_id: str) -> DataFrame:
         return self.spark.read.parquet(self.path(kind, name, f"load_id={load_id}"))
 
+    def has_load(self, kind: str, name: str, load_id: str) -> bool:
+        """Whether ``write_load`` has stored this load's part.  Looks up one folder, however many loads there are."""
+        try:
+            self.read_load(kind, name, load_id)
+        except AnalysisException:
+            return False
+        return True
+
+    def note_load(self, name: str, load_id: str) -> None:
+        """Note that a load has reached the point ``name``; ``has_load("loads", ...)`` tells."""
+        self.write_load("loads", name, load_id, self.spark.range(1).coalesce(1))
+
     def read_table(self, kind: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(kind, name))
 
@@ -168,7 +202,7 @@ class Warehouse:
         return star_rows(f, self.dims())
 
 
-def star_rows(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def star_rows(facts: DataFrame, dims: dict[str, DataFrame], columns: list[str] = S.STAR_COLUMNS) -> DataFrame:
     """Join facts to their four dimensions by id (inner: every key must exist)."""
     src = dims["source"].select(F.col("id").alias("source_id"), "source_name")
     typ = dims["type"].select(F.col("id").alias("type_id"), "type_name", "purity", "category")
@@ -179,5 +213,5 @@ def star_rows(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         .join(typ, "type_id")
         .join(loc, "location_id")
         .join(tim, "time_id")
-        .select(*S.STAR_COLUMNS)
+        .select(*columns)
     )

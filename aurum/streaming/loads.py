@@ -7,10 +7,10 @@ micro-batch runs the whole batch load (dimensions first, then facts).
 
 ``foreachBatch`` may replay a batch after a failure.  Every batch loads
 under the id ``<query>-<batch_id>``, where the query's id is kept in its
-checkpoint, so streams of different folders never share one.  A batch records
-a commit marker at its end.  A replayed batch that finds its marker does
-nothing; one that stopped halfway runs again, replaces what it had written
-and appends its facts only if they are missing.
+checkpoint, so streams of different folders never share one.  A batch notes its
+start and its end under its id, and looks up only these notes.  A replayed
+batch that had finished does nothing; one that stopped halfway runs again,
+replaces what it had written and appends only the facts that are missing.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,29 +29,14 @@ from aurum.operators import replies as R
 from aurum.plans import loads
 from aurum.plans.warehouse import Warehouse
 
-_MARK = T.StructType([T.StructField("load_id", T.StringType())])
-
-
-def _committed(wh: Warehouse, load_id: str) -> bool:
-    try:
-        marks = wh.spark.read.schema(_MARK).parquet(wh.path("commits"))
-        return not marks.filter(F.col("load_id") == load_id).isEmpty()
-    except AnalysisException:
-        return False
-
-
-def _mark(wh: Warehouse, load_id: str) -> None:
-    wh.spark.createDataFrame([(load_id,)], _MARK).coalesce(1).write.mode("append").parquet(wh.path("commits"))
-
-
 def batch_loader(wh: Warehouse, query_id: Callable[[], str], load: Callable, opts: loads.LoadOptions):
     """Function for ``foreachBatch`` that loads each batch once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{query_id()}-{batch_id}"
-        if not _committed(wh, load_id):
+        if not wh.has_load("loads", "finished", load_id):
             load(wh, batch, replace(opts, load_id=load_id, resume=True))
-            _mark(wh, load_id)
+            wh.note_load("finished", load_id)
 
     return run
 

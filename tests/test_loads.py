@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aurum import jobs
 from aurum import schemas as S
-from aurum.plans import loads
+from aurum.plans import corrections, loads
 from aurum.plans.warehouse import Warehouse
 from aurum.sinks import records as record_files
 from aurum.sources.tables import Tables
@@ -142,6 +142,86 @@ def test_load_stopped_at_any_write_and_repeated(spark, small, monkeypatch, step)
     assert tables(again) == tables(clean)
 
 
+def test_incremental_loads_of_other_rows_over_loaded_days(spark, small):
+    """Two feeds over the same days, and late rows after a stop, all become facts."""
+    t = Tables(spark, small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    end = dt.date(2100, 1, 1)
+    part = lambda *k: t.flat().filter((F.crc32(F.coalesce("payload.TypeName", F.lit("")).cast("binary")) % 4).isin(*k))
+    loads.incremental_flat_load(wh, part(0), end, last_loaded=None)
+    loads.incremental_flat_load(wh, part(1), end, last_loaded=None)
+    assert _bag(wh.star()) == _bag(jobs.flat_star_load(spark, small), S.STAR_COLUMNS) - _bag(_loaded_alone(spark, t, part(2, 3)))
+    append = Warehouse.append_facts
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(Warehouse, "append_facts", lambda self, facts: (append(self, facts), 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            loads.incremental_flat_load(wh, part(2), end, last_loaded=None)
+    loads.incremental_flat_load(wh, part(2, 3), end, last_loaded=None)
+    assert _bag(wh.star()) == _bag(jobs.flat_star_load(spark, small))
+    assert loads.load_mark(wh) == end
+    loads.incremental_flat_load(wh, part(0), dt.date(2023, 1, 1), last_loaded=None)  # the mark never moves back
+    assert loads.load_mark(wh) == end
+
+
+def _loaded_alone(spark, t, rows):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    loads.flat_load(wh, rows)
+    return wh.star()
+
+
+def test_streaming_batches_never_search_the_facts(spark, small, monkeypatch):
+    t = Tables(spark, small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    monkeypatch.setattr(Warehouse, "facts", None)
+    loader = streaming.batch_loader(wh, lambda: "q", loads.flat_load, loads.LoadOptions())
+    loader(t.flat(), 0)
+    loader(t.flat(), 0)  # a replayed batch
+    monkeypatch.undo()
+    assert wh.facts().count() == jobs.flat_accept(spark, small).count()
+
+
+def _quotes_by_hand(rows):
+    """Made-up quotes as (record_id, branch, type, day, price) with the mark that each must get."""
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[3], r[1], r[2]), []).append(r)
+    last = {k: max(v, key=lambda r: (r[0] is not None, r[0] or 0, r[4])) for k, v in groups.items()}
+    out = Counter()
+    for k, v in groups.items():
+        out.update((*r, 1) for r in v)
+        out[(*last[k], 1)] -= 1
+        out[(*last[k], 0)] += 1
+    return +out
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (0,)])
+def test_corrections_mark_earlier_versions(spark, small, order):
+    rows = [
+        (5, "Hà Nội", "SJC", "01/03/2024", 80.0), (9, "Hà Nội", "SJC", "01/03/2024", 81.0), (7, "Hà Nội", "SJC", "01/03/2024", 99.0),
+        (5, "hà nội", "SJC", "01/03/2024", 80.0), (None, None, "SJC", "02/04/2024", 80.0), (None, None, "SJC", "02/04/2024", 82.0),
+        (3, None, None, "02/04/2024", 70.0), (3, None, None, "02/04/2024", 70.0), (3, None, None, "02/04/2024", 70.0), (1, "Huế", "N", "05/04/2024", 1.0),
+    ]
+    t = Tables(spark, small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    made = [(d, "x", f"{p}", f"{p}", {"Id": i, "BranchName": b, "TypeName": n}) for i, b, n, d, p in rows]
+    for k in order:
+        corrections.load_quotes(Warehouse(spark, wh.root, t.dim_paths()), spark.createDataFrame(made[k :: len(order)], S.FLAT), loads.LoadOptions(load_id=f"part{k}"))
+    # A repeated load changes nothing; a load without valid rows neither.
+    corrections.load_quotes(Warehouse(spark, wh.root, t.dim_paths()), spark.createDataFrame(made[0 :: len(order)], S.FLAT), loads.LoadOptions(load_id="part0"))
+    corrections.load_quotes(Warehouse(spark, wh.root, t.dim_paths()), spark.createDataFrame([("x", "x", "1", "1", None)], S.FLAT))
+    got = corrections.quotes(Warehouse(spark, wh.root, t.dim_paths()))
+    day = F.date_format("date_time", "dd/MM/yyyy")
+    assert _bag(got.select("record_id", "branch_name", "type_name", day, F.col("buy_price") / 1000, "is_deleted")) == _quotes_by_hand(rows)
+
+
+def test_corrections_over_the_tables(spark, small):
+    got = jobs.quote_corrections(spark, small)
+    columns = [c for c in S.STAR_COLUMNS if c != "is_deleted"]
+    assert _bag(got, columns) == _bag(jobs.flat_star_load(spark, small), columns)
+    keys = ["date_time", "branch_name", "type_name", "record_id", "buy_price", "sell_price"]
+    assert _bag(got.filter("is_deleted = 0"), keys) == _bag(jobs.flat_quote_dedupe(spark, small), keys)
+
+
 def test_failed_full_load_leaves_no_facts(spark, small):
     t = Tables(spark, small)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
