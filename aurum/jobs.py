@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from aurum import schemas as S
 from aurum.functions import parse, products, text
 from aurum.operators import branches, dimensions, flat, nested, replies, reports
-from aurum.plans import corrections, crawl, loads
+from aurum.plans import corrections, crawl, live, loads
 from aurum.sinks import records as record_files
+from aurum.sources import service
 from aurum.streaming import loads as streaming
 from aurum.plans.warehouse import Warehouse, shared_scratch
 from aurum.sources.tables import Tables
@@ -619,6 +620,33 @@ def crawl_resume_after_stop(spark: SparkSession, tables_dir: str, end=None, days
     return store.records().select(*replies.RECORD_COLUMNS)
 
 
+# ---------------------------------------------------------------------------
+# The daily run, over recorded answers of the service
+# ---------------------------------------------------------------------------
+
+#: Last day of the recorded answers.
+ANSWERS_END = dt.date(2026, 1, 20)
+
+
+def _live_store(spark: SparkSession, t: Tables) -> crawl.CrawlStore:
+    return crawl.CrawlStore(spark, shared_scratch(spark), initial_checkpoints=t.targets())
+
+
+def crawl_http_fetch(spark: SparkSession, tables_dir: str, end=ANSWERS_END, days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """Raw reply of each open day of each endpoint; days without an answer have no status."""
+    t = Tables(spark, tables_dir)
+    store = _live_store(spark, t)
+    planned = crawl.plan(crawl.read_checkpoints(t.targets(), t.targets()), crawl.resolve_end(end), days)
+    replies_df = live.fetch_days(store, planned, service.recorded_transport(t.answers()), "first")
+    return planned.join(replies_df.withColumn("day", parse.flat_date(F.col("date"))), ["endpoint", "day"], "left").select("endpoint", "day", "status", "body")
+
+
+def live_crawl_run(spark: SparkSession, tables_dir: str, end=ANSWERS_END, days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """One daily run into a fresh star: what each endpoint gave, and its new checkpoint."""
+    t = Tables(spark, tables_dir)
+    return live.daily_run(_live_store(spark, t), new_warehouse(spark, tables_dir), service.recorded_transport(t.answers()), end, days)
+
+
 # ---------------------------------------------------------------------------
 # Record folders and the crawl-to-warehouse chain
 # ---------------------------------------------------------------------------
@@ -650,20 +678,13 @@ def record_json_append(spark: SparkSession, tables_dir: str, cut=None) -> DataFr
     return record_files.read_json(spark, f"{root}/records_json")
 
 
-def records_as_quotes(records_df: DataFrame) -> DataFrame:
-    """Crawl records as flat quote rows: payload parsed into the service record."""
-    return records_df.select(
-        "date", "type", "buy", "sell", F.from_json("payload", S.PAYLOAD).alias("payload")
-    )
-
-
 def records_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl run, then its appended records loaded through the flat star load."""
     t = Tables(spark, tables_dir)
     store = new_crawl_store(spark, t)
     appended = crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=log_end(t.replies())))
     wh = new_warehouse(spark, tables_dir)
-    return _star(wh, [loads.flat_load(wh, records_as_quotes(appended))])
+    return _star(wh, [loads.flat_load(wh, flat.records_as_quotes(appended))])
 
 
 def incremental_flat_load(spark: SparkSession, tables_dir: str, last_loaded=None, end=None, split=None) -> DataFrame:

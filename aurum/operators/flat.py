@@ -21,8 +21,13 @@ def scan_clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate(raw: DataFrame) -> DataFrame:
-    """Every input row with its parsed values and first failing reason.
+def records_as_quotes(records: DataFrame, *keep: str) -> DataFrame:
+    """Crawl records as flat quote rows, with the columns named in ``keep``: the payload is parsed into the service's record."""
+    return records.select("date", "type", "buy", "sell", F.from_json("payload", S.PAYLOAD).alias("payload"), *keep)
+
+
+def validate(raw: DataFrame, *keep: str) -> DataFrame:
+    """Every input row with its parsed values, first failing reason and the columns named in ``keep``.
 
     reason is NULL for accepted rows, else 'missing_value' (buy or sell
     NULL), 'bad_price' (not a number) or 'bad_date' (day invalid).
@@ -41,6 +46,7 @@ def validate(raw: DataFrame) -> DataFrame:
         buy.alias("buy_value"),
         sell.alias("sell_value"),
         day.alias("date_time"),
+        *keep,
     )
     reason = (
         F.when(F.col("buy").isNull() | F.col("sell").isNull(), F.lit("missing_value"))

@@ -35,6 +35,8 @@ def with_checks(replies: DataFrame) -> DataFrame:
     a body that is null, empty or not one complete JSON value; NULL when the
     reply is good.
     """
+    # A repeated key is valid JSON; its last value counts.
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col("body"))
     r = replies.withColumn("v", v).withColumn("ok_status", ok_status(F.col("status")))
     r = r.withColumn("good", F.col("ok_status") & F.col("v").isNotNull())
@@ -65,6 +67,13 @@ def _kind(v: Column) -> Column:
     )
 
 
+def last_values(fields: Column) -> Column:
+    """A parsed JSON object in which each key stands once, with its last value."""
+    keys = F.map_keys(fields)
+    last = F.filter(F.map_entries(fields), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(fields)
+
+
 def _elements(body: Column, v: Column) -> Column:
     """array<struct<v variant, text string>> of a good reply's records.
 
@@ -76,7 +85,7 @@ def _elements(body: Column, v: Column) -> Column:
     kind = _kind(v)
     root_vars = F.try_variant_get(v, "$", "array<variant>")
     root_texts = F.from_json(body, "array<string>")
-    wrapper_map = F.from_json(body, "map<string,string>")
+    wrapper_map = last_values(F.from_json(body, "map<string,string>"))
     wvars = None
     wtexts = None
     for k in S.WRAPPER_KEYS:
@@ -153,6 +162,7 @@ def records(checked: DataFrame) -> DataFrame:
         fields.alias("fields"),
         texts.alias("texts"),
     )
+    rec = rec.withColumns({c: last_values(F.col(c)) for c in ("fields", "texts")})
     payload = (
         F.when(F.col("kind").isin("object", "array"), F.to_json("r"))
         .when(F.col("kind") == "null", F.lit("null"))

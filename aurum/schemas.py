@@ -79,6 +79,16 @@ REPLIES = T.StructType(
     ]
 )
 
+ANSWERS = T.StructType(
+    [
+        T.StructField("answer_id", T.LongType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 CHECKPOINTS = T.StructType(
     [
         T.StructField("endpoint", T.StringType()),

@@ -85,6 +85,14 @@ class Tables:
     def checkpoints(self) -> DataFrame:
         return crawl_checkpoints(self.spark, self.path("crawl_checkpoints"))
 
+    def targets(self) -> DataFrame:
+        """Endpoints of the live crawl with their saved progress."""
+        return crawl_checkpoints(self.spark, self.path("crawl_targets"))
+
+    def answers(self) -> DataFrame:
+        """Recorded answers of the service to the live crawl."""
+        return read(self.spark, self.path("service_answers"), S.ANSWERS)
+
     def dim(self, name: str) -> DataFrame:
         return dimension(self.spark, self.path(DIM_TABLES[name]), name)
 

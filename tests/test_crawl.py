@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
 from collections import Counter
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aurum import jobs
 from aurum import schemas as S
+from aurum.operators import replies as R
 from aurum.plans import crawl
 from aurum.sources.tables import Tables
 
@@ -92,6 +94,60 @@ def test_quarantine_reasons(spark, small):
     assert set(got) <= set(want)
 
 
+def _bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_repeated_keys_are_valid_and_the_last_value_counts(spark):
+    # Made-up replies.
+    bodies = ['[{"type":"A","buy":1,"buy":"2","sell":3}]', '{"data":[{"Loai":"x"}],"data":[{"Loai":"y","x":{"k":1,"k":2}}]}', '{"a":', '{"Buyer":"b","Buyer":"c"}']
+    log = spark.createDataFrame([(i, "e", "01/03/2024", 200, b, dt.datetime(2024, 3, 1)) for i, b in enumerate(bodies)], S.REPLIES)
+    checked = R.with_checks(log)
+    assert [r["reply_id"] for r in R.quarantine(checked).collect()] == [2]
+    got = {r["reply_id"]: (r["type"], r["buy"], r["sell"]) for r in R.records(checked).collect()}
+    assert got == {0: ("A", "2", "3"), 1: ("y", None, None), 3: ("c", "c", "c")}
+
+
+@pytest.fixture(params=["no rows", "no valid day"])
+def log_without_days(request, spark, small):
+    """The tables with a fetch log that names no day."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(small):
+        os.symlink(os.path.join(small, name), os.path.join(folder, name))
+    os.unlink(os.path.join(folder, "service_replies.parquet"))
+    rows = [] if request.param == "no rows" else [(1, "e1", "31/13/2024", 200, '[{"type":"A"},{"type":"A"}]', dt.datetime(2024, 3, 1))]
+    spark.createDataFrame(rows, S.REPLIES).write.parquet(os.path.join(folder, "service_replies.parquet"))
+    return folder, len(rows)
+
+
+def test_crawl_over_a_log_without_days(spark, log_without_days):
+    folder, n = log_without_days
+    for job in (jobs.crawl_plan, jobs.crawl_day_status, jobs.reply_crawl_load, jobs.crawl_resume_after_stop, jobs.records_to_star):
+        assert job(spark, folder).isEmpty(), job
+    assert jobs.reply_stream_ingest(spark, folder).count() == 2 * n
+    assert jobs.checkpoint_advance(spark, folder).filter("changed or not old_last_done <=> new_last_done").isEmpty()
+    assert jobs.record_json_append(spark, folder).count() == 2 * n  # each record once
+
+
+def test_runs_read_the_log_of_days_and_not_earlier_records(spark, monkeypatch):
+    log, end = _log(spark), dt.date(2024, 3, 6)
+    store = crawl.CrawlStore(spark, tempfile.mkdtemp(prefix="crawl-"))
+    crawl.crawl_run(store, log, crawl.CrawlOptions(end=end, days=30, run_id="one"))
+    days = _bag(store.stored_days())
+    assert days == Counter({("e1", dt.date(2024, 3, d)): 1 for d in (1, 3, 5)})
+    read = crawl.CrawlStore._read_records
+    monkeypatch.setattr(crawl.CrawlStore, "_read_records", lambda self, path: read(self, path) if "run_id=two" in path else 1 / 0)
+    assert crawl.crawl_run(store, log, crawl.CrawlOptions(end=end, days=30, run_id="two")).isEmpty()
+    monkeypatch.undo()
+    # A run that stopped before it logged its days is found and logged by the next one.
+    other = crawl.CrawlStore(spark, tempfile.mkdtemp(prefix="crawl-"))
+    monkeypatch.setattr(crawl.CrawlStore, "_log_days", lambda self, run_id: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        crawl.crawl_run(other, log, crawl.CrawlOptions(end=end, days=30))
+    monkeypatch.undo()
+    assert _bag(other.stored_days()) == days
+
+
 # Made-up fetch log of one endpoint: days 1-3 done, day 4 failed, day 5 done.
 def _log(spark):
     rows = [
@@ -117,8 +173,6 @@ def test_plan_status_and_advance(spark):
     days = {(r["endpoint"], r["day"]) for r in planned.collect()}
     assert ("e1", dt.date(2024, 3, 1)) in days and ("e2", dt.date(2024, 3, 5)) in days
     assert len(days) == 6 + 2
-    from aurum.operators import replies as R
-
     checked = R.with_checks(R.distinct_replies(log))
     status = crawl.day_status(planned, crawl.reply_days(checked))
     st = {(r["endpoint"], r["day"].day): (r["status"], r["attempts"], r["records"]) for r in status.collect()}
@@ -154,12 +208,9 @@ def test_stream_ingest_equals_full_span_crawl(spark, small):
     t = jobs.Tables(spark, small)
     end = jobs.log_end(t.replies())
     first = t.replies().agg(F.min(F.to_date("date", "dd/MM/yyyy"))).first()[0]
-    batch = jobs.reply_crawl_load(spark, small, end=end, days=(end - first).days + 1)
-    # Checkpoints in the table may start the plan later; compare on the days the batch plan covers.
-    streamed = jobs.reply_stream_ingest(spark, small)
-    b = Counter(tuple(r) for r in batch.collect())
-    s = Counter(tuple(r) for r in streamed.collect())
-    assert b and all(s[k] >= v for k, v in b.items())
+    store = crawl.CrawlStore(spark, tempfile.mkdtemp(prefix="crawl-"))  # without checkpoints, every day is planned
+    batch = crawl.crawl_run(store, t.replies(), crawl.CrawlOptions(end=end, days=(end - first).days + 1))
+    assert _bag(jobs.reply_stream_ingest(spark, small)) == _bag(batch) != Counter()
 
 
 @pytest.mark.parametrize("fmt", ["json", "csv"])
