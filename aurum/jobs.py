@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from aurum import schemas as S
 from aurum.functions import parse, products, text
-from aurum.operators import branches, dimensions, flat, nested, replies, reports
-from aurum.plans import corrections, crawl, live, loads
+from aurum.operators import branches, dimensions, flat, market, nested, replies, reports
+from aurum.plans import corrections, crawl, figures, live, loads
 from aurum.sinks import records as record_files
 from aurum.sources import service
 from aurum.streaming import loads as streaming
@@ -378,6 +378,42 @@ def daily_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_price_series(reports.plausible_prices(star, odd))
 
 
+def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily price series, written once for jobs that read it several times."""
+    path = f"{shared_scratch(spark)}/daily_price_series"
+    daily_price_series(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sell price one day ahead, for the last 30 days and the day after the data."""
+    return market.price_forecast(_series(spark, tables_dir))
+
+
+def holding_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return of each product when held for 30, 90 or 365 days."""
+    return market.holding_returns(daily_price_series(spark, tables_dir))
+
+
+def nested_vs_last_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested quotes beside the latest flat price known at their time, over plausible facts."""
+    wh, results = run_full_load(spark, tables_dir)
+    star = _star(wh, results)
+    odd = wh.stage("implausible_prices", reports.implausible_prices(star))
+    return market.nested_vs_last_flat(reports.plausible_prices(star, odd))
+
+
+def monthly_figures_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly figures of both sources, each brought up to date by two loads of one half of its rows."""
+    t = Tables(spark, tables_dir)
+    wh = new_warehouse(spark, tables_dir)
+    for source, accepted in ((S.FLAT_SOURCE[0], _flat_accepted(t)), (S.NESTED_SOURCE[0], _nested_accepted(t))):
+        first_half = F.day("date_time") <= 15
+        for k, half in enumerate((first_half, ~first_half)):
+            figures.add_quotes(wh, accepted.filter(half), source, f"{source}-{k}")
+    return figures.monthly_figures(wh)
+
+
 def product_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product members that differ only in spelling merged after a full load."""
     wh, _ = run_full_load(spark, tables_dir)
@@ -579,6 +615,13 @@ def crawl_day_status(spark: SparkSession, tables_dir: str, end=None, days: int =
     return status.drop("chosen_reply_id")
 
 
+def crawl_refetch_plan(spark: SparkSession, tables_dir: str, end=dt.date(2026, 1, 20), days: int = crawl.DEFAULT_DAYS) -> DataFrame:
+    """Days behind the checkpoints without a good reply, as ranges to fetch again."""
+    t = Tables(spark, tables_dir)
+    last = crawl.read_checkpoints(t.checkpoints(), t.replies())
+    return crawl.refetch_plan(last, crawl.reply_days(_checked(t)), crawl.resolve_end(end), days)
+
+
 def checkpoint_advance(spark: SparkSession, tables_dir: str, end=None, days: int = crawl.DEFAULT_DAYS) -> DataFrame:
     """New checkpoint per endpoint after a run over the fetch log."""
     last, status, end = _status(Tables(spark, tables_dir), end, days)
