@@ -8,13 +8,14 @@ holds, with headings, lists and short paragraphs, but without lists of links.
 A page that marks its article by tag is taken at its word.
 
 Menus, forms, adverts, comments and the like are left out beforehand, by tag and
-by the words of their class, id and role.  Such a word alone does not suffice if
-the element holds the article, as wrappers like "no-sidebar" do.
+by the words of their class, id and role.  A form, or such a word alone, does not
+suffice if the element holds the article, as wrappers like "no-sidebar" do.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -26,15 +27,15 @@ _PARTS = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[a-z/!?][^<>]*(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+_ATTRIBUTES = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 # Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stand within a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements that never belong to an article.
-ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "object", "select", "svg"}
+ASIDE = {"aside", "button", "dialog", "footer", "head", "menu", "nav", "object", "select", "svg"}
 # Words of a class, id or role that mark such elements.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo", "cookie",
@@ -50,10 +51,13 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "aside", "named", "text", "plain", "marked", "dense", "titled", "chars", "linked", "tags", "sum")
+    __slots__ = ("tag", "parent", "children", "aside", "named", "block", "inside", "text", "plain", "marked", "dense", "titled", "chars", "linked", "tags", "sum")
 
     def __init__(self, tag: str, parent: Element | None, aside: bool = False, named: bool = False):
         self.tag, self.parent, self.aside, self.named = tag, parent, aside, named
+        # The innermost block around a place in the text, and whether an element stands within a marked one.
+        self.block = parent.block if parent and tag in INLINE else self
+        self.inside = parent is not None and (parent.inside or parent.tag in MARKED)
         self.children: list[Element | str] = []
         self.marked = self.dense = self.titled = False
         self.text = self.plain = self.chars = self.linked = self.tags = 0
@@ -64,17 +68,32 @@ class Element:
         return (self.chars - self.linked) / max(1, self.tags)
 
 
-def _is_aside(tag: str, rest: str, inner: set[str]) -> bool:
-    return tag in ASIDE or (tag == "header" and not inner & MARKED) or bool(_HIDDEN.search(rest))
-
-
-def _is_named(rest: str) -> bool:
-    return any(ASIDE_NAMES & set(re.split(r"[^a-z]+", m.lower())) for m in _NAMES.findall(rest))
+def _judge(tag: str, rest: str, inside: bool) -> tuple[bool, bool]:
+    """Whether an element is an aside for certain, and whether it looks like one."""
+    given = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTES.findall(rest)} if rest else {}
+    aside = tag in ASIDE or tag == "header" and not inside or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style", "")))
+    words = " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()
+    return aside, tag == "form" or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
 
 
 def parse(html: str) -> Element:
-    """The page's elements as a tree; missing end tags are supplied."""
+    """The page's elements as a tree; missing end tags are supplied.
+
+    Open elements are counted by tag, so an end tag without a start costs
+    nothing, and time grows with the length of the page alone.
+    """
     root = here = Element("html", None)
+    opened = Counter({"html": 1})
+
+    def leave(element: Element) -> Element:
+        """Closes all open elements up to this one."""
+        last = here
+        while last is not element:
+            opened[last.tag] -= 1
+            last = last.parent
+        opened[element.tag] -= element is not root
+        return element.parent or root
+
     for raw, slash, tag, rest, text in _PARTS.findall(html):
         if text:
             here.children.append(text)
@@ -82,18 +101,20 @@ def parse(html: str) -> Element:
             continue
         tag = tag.lower()
         if slash:
-            up = here
-            while up is not root and up.tag != tag:
-                up = up.parent
-            here = up.parent or root if up.tag == tag else here
+            if opened[tag]:
+                up = here
+                while up is not root and up.tag != tag:
+                    up = up.parent
+                here = leave(up)
             continue
-        up = here
-        while up is not root and not (tag in CLOSED_BY.get(up.tag, ()) or (up.tag == "p" and tag not in INLINE)):
-            up = up.parent if up.tag in INLINE or up.tag == "p" else root
-        here = up.parent if up is not root else here
-        new = Element(tag, here, bool(rest or tag in ASIDE or tag == "header") and _is_aside(tag, rest, {x.tag for x in _path(here)}), bool(rest) and _is_named(rest))
+        up = here.block
+        if tag not in INLINE and up is not root and (up.tag == "p" or tag in CLOSED_BY.get(up.tag, ())):
+            here = leave(up)
+        new = Element(tag, here, *_judge(tag, rest, here.inside or here.tag in MARKED))
         here.children.append(new)
-        here = here if tag in VOID or rest.endswith("/") and tag in INLINE else new
+        if tag not in VOID and not (rest.endswith("/") and tag in INLINE):
+            opened[tag] += 1
+            here = new
     return root
 
 
@@ -166,7 +187,7 @@ def article(root: Element) -> list[Element]:
         x.aside = x.named and x.tag not in NAMELESS and x not in on_path and x.density < least
     marked = [x for x in path if x.tag in MARKED]
     if marked and marked[-1].tag == "article":
-        return [x for x in order if x is marked[-1] or x.tag == "article" and not x.named and x.density >= least and not any(y.tag in MARKED for y in _path(x.parent))]
+        return [x for x in order if x is marked[-1] or x.tag == "article" and not x.named and x.density >= least and not x.inside]
     if marked:
         around = marked[-1]
     else:

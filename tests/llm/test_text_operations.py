@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -375,3 +376,24 @@ def test_articles_keep_headings_leads_and_lists(tag):
 def test_articles_in_parts_at_several_depths():
     page = f"<body>{LINKS}<article>{MANY}</article><div><div><article><p>{LINE}</p></article></div></div></body>"
     assert pages.main_text(page) == "\n".join([LINE] * 10)
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<form action="page.aspx"><input name="q"><select><option>one</option></select>', "</form>"),
+    ('<article data-title="A hidden gem" data-role="share">', "</article>"),
+    ('<div style="overflow: hidden !important">', "</div>"),
+    ('<article><div class="mt-4 hidden lg:block">', "</div></article>"),
+])
+def test_article_in_wrappers_that_look_hidden(before, after):
+    page = f'<body><div>{LINKS}</div>{before}{MANY}<div hidden>{MANY}</div><p style="color:red; display: none">{LINE}</p>{after}<form>{LINE}</form></body>'
+    assert pages.main_text(page) == pages.main_text(f"<body><article>{MANY}</article></body>") != ""
+
+
+@pytest.mark.parametrize("part", ["<span class=a>x ", "<b>", "</i>x<div>y</div>", "<article>x", "<form>x"])
+def test_time_of_unclosed_elements_is_in_proportion(part):
+    def seconds(n):
+        start = time.process_time()
+        pages.main_text("<div>" + "<span class=a>" * n + part * n)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 20 * max(0.05, seconds(5_000))
