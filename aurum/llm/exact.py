@@ -8,11 +8,11 @@ Texts count as equal when they are identical after lower-casing A-Z.
 2. Owners read only the coded lists, and answer each with a bitmap of the
    fingerprints that another block holds too.
 3. Rows whose bit is clear, and which have no copy in their own block, are
-   unique.  Only the rest is shuffled and verified.
+   unique.  Only the rest is suspect.
+4. The texts of suspects are shuffled and compared byte by byte.
 
-Verification compares the SHA-256 of the whole normalised bytes and their
-number, so a text never leaves the task that read it.  A block holds one
-entry for all its copies of a text; a text that fills a third of the corpus
+A block holds one entry for all its copies of a text, and each task compares
+its texts before they are shuffled.  A text that fills a third of the corpus
 thus costs one entry per block, and no task gets all its rows.
 """
 
@@ -98,13 +98,23 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _compared(suspects: DataFrame, rows: DataFrame) -> DataFrame:
+    """Number of different normalised texts behind each (sha, size) of suspects."""
+    upper = "".join(map(chr, range(65, 91)))
+    own = suspects.select("sha", "size", F.col("best.id").alias("own_id"), F.col("best.text_key").alias("own_key"))
+    texts = rows.join(own, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
+    normal = F.translate(F.coalesce("text", F.lit("")), upper, upper.lower())
+    return texts.select("sha", "size", normal.alias("text")).distinct().groupBy("sha", "size").agg(F.count("*").alias("texts"))
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owners: int | None = None) -> DataFrame:
     """One row per row of ``docs``: id, keep_id, group_size, kept, sha256, and the hash of the raw text.
 
     ``kept`` marks the row with the largest id of each group of equal texts;
     null ids come last.  Rows that repeat the kept id are marked too if they
     repeat its raw text (``repeated`` is then true).  Null texts count as
-    empty.  ``owners`` is the number of fingerprint ranges, by default the
+    empty.  Should different texts ever have one SHA-256, the job stops with an
+    error instead of dropping one.  ``owners`` is the number of fingerprint ranges, by default the
     session's number of shuffle partitions.
     """
     owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -123,6 +133,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .groupBy("sha", "size")
         .agg(F.max("best").alias("keep"), F.sum(F.size("rows")).alias("group_size"))
     )
+    differ = F.raise_error(F.lit("different texts have one SHA-256")).cast("struct<id:bigint,text_key:bigint>")
+    groups = groups.join(_compared(told.filter("suspect"), rows), ["sha", "size"]).withColumn("keep", F.when(F.col("texts") == 1, F.col("keep")).otherwise(differ))
     verified = told.filter("suspect").join(groups, ["sha", "size"]).select("sha", "rows", "keep", "group_size")
     unique = told.filter("not suspect").select("sha", "rows", F.col("best").alias("keep"), F.lit(1).cast("long").alias("group_size"))
     out = verified.unionByName(unique).select("sha", "keep", "group_size", F.explode("rows").alias("row"))

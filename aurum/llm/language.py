@@ -144,13 +144,19 @@ class ByteNetwork:
         return total / np.maximum(size, 1)[:, None]
 
 
+#: Windows drawn from each text to learn from, and their characters.
+SAMPLE_WINDOWS, SAMPLE_WINDOW = 32, 96
+
+
 def _has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
-def sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int, excerpt: int) -> list[tuple[str, str]]:
-    """(language, excerpt) of ``per_language`` distinct texts of each language, or of all if there are fewer.
+def sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int) -> list[tuple[str, str]]:
+    """(language, window) for windows from ``per_language`` distinct texts of each language, or of all if there are fewer.
 
+    Each text gives the same number of windows, drawn from all over the whole
+    text, so what comes together is bounded however long texts are.
     Those with the least hashes are taken, so the sample is the same on each
     run and copies of a text count once.  The estimated number of distinct
     texts only bounds how many rows are looked at.
@@ -162,20 +168,21 @@ def sample(docs: DataFrame, text_col: str, lang_col: str, per_language: int, exc
         return []
     part = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * per_language / max(n, 1)))])
     place = F.shiftrightunsigned("key", 11)
-    at = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int") + 1
-    drawn = docs.filter(place < part[F.col("lang")] * float(1 << 53)).select("lang", place.alias("place"), F.substring("text", at, F.lit(excerpt)).alias("part"))
-    taken: dict[str, list[str]] = {k: [] for k in sorted(counts)}
-    for lang, _, text in sorted(drawn.groupBy("lang", "place").agg(F.min("part")).collect()):
-        taken[lang] += [text] if len(taken[lang]) < per_language else []
-    return [(lang, text) for lang, own in taken.items() for text in own]
+    last = F.greatest(F.length("text") - SAMPLE_WINDOW, F.lit(0)) + 1
+    windows = F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_WINDOWS)), lambda i: F.substring("text", (F.pmod(F.xxhash64("key", i), last) + 1).cast("int"), F.lit(SAMPLE_WINDOW)))
+    drawn = docs.filter(place < part[F.col("lang")] * float(1 << 53)).select("lang", place.alias("place"), windows.alias("windows"))
+    taken: dict[str, list[list[str]]] = {k: [] for k in sorted(counts)}
+    for lang, _, own in sorted(drawn.groupBy("lang", "place").agg(F.min("windows")).collect()):
+        taken[lang] += [own] if len(taken[lang]) < per_language else []
+    return [(lang, window) for lang, texts in taken.items() for own in texts for window in own]
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, excerpt: int = 1000) -> ByteNetwork | None:
-    """A network trained on excerpts of up to ``per_language`` distinct texts of each language.
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400) -> ByteNetwork | None:
+    """A network trained on up to ``per_language`` distinct whole texts of each language.
 
     Rows without text or language teach nothing.  None if there is no other row.
     """
-    rows = sample(docs, text_col, lang_col, per_language, excerpt)
+    rows = sample(docs, text_col, lang_col, per_language)
     if not rows:
         return None
     network = ByteNetwork(sorted({r[0] for r in rows}))

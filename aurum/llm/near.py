@@ -139,11 +139,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = stage(signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("node"), F.min("id").alias("least_id")))
     one = signed.select(F.col("row").alias("node"), "n_shingles", "bands").join(classes.select("node"), "node", "left_semi")
     banded = one.select("node", "n_shingles", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Written first, so that a band with very many nodes can be split when it is joined back.
+    leaders = stage(banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     grouped = stage(banded.join(leaders, "band").select("leader", "node", "n_shingles").distinct())
-    sizes = grouped.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks"))
+    # Only groups of several blocks need their size.  Each holds over GROUP_SHINGLES shingles, so there are few.
+    sizes = grouped.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks")).filter("blocks > 1")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    tasks = grouped.join(sizes, "leader").select("leader", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    sized = grouped.join(F.broadcast(sizes), "leader", "left").fillna(1, ["blocks"])
+    tasks = sized.select("leader", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tasks = tasks.select("leader", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     nodes = stage(grouped.select("node").distinct())
     if nodes.count() <= BROADCAST_NODES:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.llm import contamination, divergence, exact, language, near, neighbours, packing, pages, privacy, quality, scoring, sharding
+from aurum.plans.warehouse import shared_scratch
 from aurum.sources.tables import table_path
 
 SHARDS = 40
@@ -43,7 +44,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents dealt to 40 shards of nearly equal bytes over virtual slots."""
-    rows, _ = sharding.shard_rows(_table(spark, folder, "documents"), SHARDS)
+    rows = sharding.shard_rows(_table(spark, folder, "documents"), SHARDS, shared_scratch(spark, "slot_map"))
     return rows.select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

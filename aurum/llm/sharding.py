@@ -7,7 +7,8 @@ versions.  Rebalancing edits the map, so only the rows of moved slots move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aurum.llm.staging import stage
@@ -58,24 +59,36 @@ def rebalance(shard: dict[int, int], size: dict[int, int], shards: int) -> dict[
         shard[slot] = low
 
 
-def shard_rows(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS, current: dict[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows with their shard and their place in it, and the table of map versions.
+def latest_map(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """Number of the newest slot map stored under ``path``, and its shard of each slot; 0 and none without a map."""
+    try:
+        maps = spark.read.schema(_MAP).parquet(path)
+    except AnalysisException:
+        return 0, {}
+    version = maps.agg(F.max("version")).first()[0] or 0
+    return version, {r["virtual_slot"]: r["shard"] for r in maps.filter(F.col("version") == version).collect()}
 
-    The first version is ``current``, by default slot modulo ``shards``; the
-    second is that map rebalanced by bytes, and rows go by it.  Only the slots'
-    totals, at most ``slots`` rows, reach the driver.  Equal rows share a slot.
+
+def shard_rows(docs: DataFrame, shards: int, map_path: str, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
+    """Rows with their shard, their place in it and the version of the slot map that put them there.
+
+    The newest map stored under ``map_path`` is rebalanced for the bytes of
+    ``docs`` and stored as the next version, so a later run moves few slots.
+    The first map starts from slot modulo ``shards``.  Only the slots' totals,
+    at most ``slots`` rows, reach the driver.  Equal rows share a slot.
     """
     rows = stage(slotted(docs, id_col, text_col, slots))
     totals = rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()
     size, count = {r[0]: r[1] for r in totals}, {r[0]: r[2] for r in totals}
-    current = current or {s: s % shards for s in range(slots)}
-    versions = []
-    for version, own in enumerate((current, rebalance(current, size, shards)), 1):
-        first: dict[int, int] = {}
-        for slot in range(slots):
-            versions.append((version, slot, own[slot], first.get(own[slot], 0)))
-            first[own[slot]] = first.get(own[slot], 0) + count.get(slot, 0)
-    kept = stage(docs.sparkSession.createDataFrame(versions, _MAP).coalesce(1))
+    version, current = latest_map(docs.sparkSession, map_path)
+    own = rebalance({s: current.get(s, s % shards) for s in range(slots)}, size, shards)
+    first: dict[int, int] = {}
+    table = []
+    for slot in range(slots):
+        table.append((version + 1, slot, own[slot], first.get(own[slot], 0)))
+        first[own[slot]] = first.get(own[slot], 0) + count.get(slot, 0)
+    new = docs.sparkSession.createDataFrame(table, _MAP).coalesce(1)
+    new.write.mode("append").parquet(map_path)
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("id", "text_crc32")) - 1
-    placed = rows.withColumn("place", place).join(F.broadcast(kept.filter("version = 2")), "virtual_slot")
-    return placed.select("id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("place"), "virtual_slot", "version"), kept
+    placed = rows.withColumn("place", place).join(F.broadcast(new), "virtual_slot")
+    return placed.select("id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("place"), "virtual_slot", "version")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 import time
 import zlib
 from collections import Counter, defaultdict
@@ -193,12 +194,25 @@ def test_language_of_new_texts(spark):
 def test_copies_do_not_displace_a_language(spark):
     rows = [(f"{x} {i}", x) for x in ("xa", "xb", "xc") for i in range(30)] + [("copied", "xb")] * 20_000 + [("few", "xd")] * 3
     df = spark.createDataFrame(rows, "text string, lang string")
-    drawn = language.sample(df, "text", "lang", 20, 1000)
+    drawn = set(language.sample(df, "text", "lang", 20))  # these texts are shorter than a window
     assert Counter(lang for lang, _ in drawn) == {"xa": 20, "xb": 20, "xc": 20, "xd": 1}
-    assert len(set(drawn)) == len(drawn)
     assert language.train(df, per_language=20).labels == ["xa", "xb", "xc", "xd"]
 
 
+def test_language_is_learned_from_whole_texts(spark):
+    long = " ".join(f"w{i}" for i in range(100_000))
+    drawn = language.sample(spark.createDataFrame([(long, "x")], "text string, lang string"), "text", "lang", 5)
+    at = sorted(long.index(window) for _, window in drawn)
+    assert len(at) == language.SAMPLE_WINDOWS and at[0] < len(long) / 5 and at[-1] > len(long) * 4 / 5
+
+
+def test_suspects_are_compared_by_their_texts(spark):
+    rows = spark.createDataFrame([(1, "Ab", 11), (2, "aB", 12), (3, "ac", 13), (3, "other", 14), (None, None, 15)], "id long, text string, text_key long")
+    suspects = [("s", 2, (1, 11)), ("s", 2, (2, 12)), ("t", 2, (1, 11)), ("t", 2, (3, 13)), ("u", 0, (None, 15))]
+    got = exact._compared(spark.createDataFrame(suspects, "sha string, size long, best struct<id:long,text_key:long>"), rows)
+    assert {r["sha"]: r["texts"] for r in got.collect()} == {"s": 1, "t": 2, "u": 1}
+
+
 def test_texts_of_no_language_are_dropped(spark, monkeypatch):
     df = spark.createDataFrame([("some words", None), ("12 !", None), ("", None), (None, None)], "text string, lang string")
     kept = lambda: [r.text for r in language.drop_unidentified(df).collect()]
@@ -240,16 +254,23 @@ def test_quality_rules_on_new_texts(spark):
 
 def test_shards_are_near_equal(docs, no_docs, spark):
     more = spark.createDataFrame([(i, "x" * random.randint(0, 300)) for i in range(3000)], "doc_id long, text string")
-    rows, versions = sharding.shard_rows(more, 7, slots=500)
-    by = defaultdict(list)
-    for r in rows.collect():
-        by[r.shard].append(r)
-    total = [sum(r["size"] for r in own) for own in by.values()]
-    assert len(by) == 7 and max(total) - min(total) < 0.01 * max(total)
-    assert all(sorted(r.place for r in own) == list(range(len(own))) for own in by.values())
-    assert versions.groupBy("version").count().count() == 2
-    assert sharding.shard_rows(docs, 3)[0].count() == len(ROWS)
-    assert sharding.shard_rows(no_docs, 3)[0].count() == 0
+    path = tempfile.mkdtemp(prefix="map-") + "/map"
+    seen = []
+    # The second run grows the stored map by a shard, the third keeps it.
+    for shards in (7, 8, 8):
+        by = defaultdict(list)
+        for r in sharding.shard_rows(more, shards, path, slots=500).collect():
+            by[r.shard].append(r)
+        total = [sum(r["size"] for r in own) for own in by.values()]
+        assert len(by) == shards and max(total) - min(total) < 0.01 * max(total)
+        assert all(sorted(r.place for r in own) == list(range(len(own))) for own in by.values())
+        assert {r.version for own in by.values() for r in own} == {len(seen) + 1}
+        seen.append({r.id: s for s, own in by.items() for r in own})
+    moved = [i for i in seen[0] if seen[0][i] != seen[1][i]]
+    assert len(moved) < 3000 / 5 and seen[1] == seen[2]
+    assert sharding.latest_map(spark, path)[0] == 3
+    assert sharding.shard_rows(docs, 3, path + "2").count() == len(ROWS)
+    assert sharding.shard_rows(no_docs, 3, path + "3").count() == 0
 
 
 def test_rebalancing_moves_few_slots():
