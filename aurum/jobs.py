@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aurum import schemas as S
 from aurum.functions import parse, products, text
-from aurum.operators import branches, dimensions, flat, market, nested, replies, reports
+from aurum.operators import branches, dimensions, flat, market, names, nested, replies, reports
 from aurum.plans import corrections, crawl, figures, live, loads
 from aurum.sinks import records as record_files
 from aurum.sources import service
@@ -486,24 +486,31 @@ def time_dim_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("year", "month", "needed", "present", (F.col("needed") - F.col("present")).alias("missing"))
 
 
-def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product names equal up to case, Unicode form and white space."""
-    t = Tables(spark, tables_dir)
+def _folded_names(t: Tables) -> DataFrame:
+    """(type_name, folded, rows) of each product name, with the accepted rows that carry it."""
     rows = (
         _flat_accepted(t).select("type_name").unionByName(_nested_accepted(t).select("type_name"))
     ).groupBy("type_name").agg(F.count("*").alias("rows"))
-    names = rows.select("type_name").unionByName(t.dim("type").select("type_name")).distinct()
-    names = names.filter(F.col("type_name").isNotNull())
-    folded = names.withColumn("folded", text.fold_name(F.col("type_name")))
-    counted = folded.join(rows, "type_name", "left")
-    g = counted.groupBy("folded").agg(
-        F.count("*").alias("variants"),
-        F.array_sort(F.collect_list("type_name")).alias("names"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+    known = t.dim("type").select("type_name", F.lit(0).cast("long").alias("rows"))
+    names = rows.unionByName(known).filter("type_name is not null").groupBy("type_name").agg(F.sum("rows").alias("rows"))
+    return names.withColumn("folded", text.fold_name(F.col("type_name")))
+
+
+def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names equal up to case, Unicode form and white space."""
+    g = _folded_names(Tables(spark, tables_dir)).groupBy("folded").agg(
+        F.count("*").alias("variants"), F.array_sort(F.collect_list("type_name")).alias("names"), F.sum("rows").alias("rows")
     )
     return g.filter(F.col("variants") >= 2)
 
 
+def product_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of product names that are probably one name, typed differently."""
+    path = f"{shared_scratch(spark)}/folded_names"
+    _folded_names(Tables(spark, tables_dir)).groupBy(F.col("folded").alias("name")).agg(F.sum("rows").alias("rows")).write.parquet(path)
+    return names.similar_names(spark.read.parquet(path))
+
+
 def _counted(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("branch_name").alias("branch_raw")).agg(F.count("*").alias("rows"))
 
@@ -511,39 +518,19 @@ def _counted(rows: DataFrame) -> DataFrame:
 def unmatched_branch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch texts of accepted rows that resolve to no city, per load."""
     t = Tables(spark, tables_dir)
-    fc = _counted(_flat_accepted(t))
-    fp = branches.flat_places(fc).select("branch_raw", "city", "region")
-    nc = _counted(_nested_accepted(t))
-    np_ = branches.nested_places(nc).select("branch_raw", "city", "region")
-    out = []
-    for load, counts, places_ in (("flat", fc, fp), ("nested", nc, np_)):
-        j = counts.join(places_, counts["branch_raw"].eqNullSafe(places_["branch_raw"])).drop(places_["branch_raw"])
-        out.append(
-            j.filter(F.col("city") == S.UNKNOWN).select(F.lit(load).alias("load"), "branch_raw", "region", "rows")
-        )
+    found = {"flat": branches.flat_places(_counted(_flat_accepted(t)), "rows"), "nested": branches.nested_places(_counted(_nested_accepted(t)), "rows")}
+    out = [p.filter(F.col("city") == S.UNKNOWN).select(F.lit(load).alias("load"), "branch_raw", "region", "rows") for load, p in found.items()]
     return out[0].unionByName(out[1])
 
 
 def branch_rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch texts the flat and the nested rule place differently."""
     t = Tables(spark, tables_dir)
-    names = (
-        t.flat().select(F.col("payload.BranchName").alias("branch_raw"))
-        .unionByName(_nested_branch_names(t))
-        .filter(F.col("branch_raw").isNotNull())
-        .distinct()
-    )
-    f = branches.flat_places(names).select(
-        "branch_raw", F.col("city").alias("flat_city"), F.col("region").alias("flat_region")
-    )
-    n = branches.nested_places(names).select(
-        "branch_raw", F.col("city").alias("nested_city"), F.col("region").alias("nested_region"), "score"
-    )
-    n = f.join(n, "branch_raw").select(
-        "branch_raw", "flat_city", "flat_region", "nested_city", "nested_region", "score"
-    )
+    texts = t.flat().select(F.col("payload.BranchName").alias("branch_raw")).unionByName(_nested_branch_names(t)).filter("branch_raw is not null").distinct()
+    flat_rule = branches.flat_places(texts).withColumnsRenamed({"city": "flat_city", "region": "flat_region"})
+    both = branches.nested_places(flat_rule, "flat_city", "flat_region").withColumnsRenamed({"city": "nested_city", "region": "nested_region"})
     differs = (F.col("flat_city") != F.col("nested_city")) | (F.col("flat_region") != F.col("nested_region"))
-    return n.filter(differs)
+    return both.filter(differs).select("branch_raw", "flat_city", "flat_region", "nested_city", "nested_region", "score")
 
 
 # ---------------------------------------------------------------------------

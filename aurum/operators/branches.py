@@ -13,30 +13,30 @@ from pyspark.sql import functions as F
 from aurum.functions import places, text
 
 
-def flat_places(names: DataFrame, col: str = "branch_raw") -> DataFrame:
-    """(branch_raw, norm, city, region) by the first contained place key."""
-    norm = text.flat_branch_norm(F.col(col))
-    return names.select(F.col(col).alias("branch_raw"), norm.alias("norm")).select(
-        "branch_raw", "norm", places.contains_place(F.col("norm")).alias("p")
-    ).select("branch_raw", "norm", "p.city", "p.region")
+def flat_places(names: DataFrame, *keep: str) -> DataFrame:
+    """(branch_raw, norm, city, region) by the first contained place key, and the columns named in ``keep``."""
+    norm = text.flat_branch_norm(F.col("branch_raw"))
+    return names.select("branch_raw", norm.alias("norm"), *keep).select(
+        "branch_raw", "norm", places.contains_place(F.col("norm")).alias("p"), *keep
+    ).select("branch_raw", "norm", "p.city", "p.region", *keep)
 
 
-def nested_matches(names: DataFrame, col: str = "branch_raw") -> DataFrame:
-    """(branch_raw, norm, best_key, score) by edit-distance similarity."""
-    norm = text.nested_branch_norm(F.col(col))
+def nested_matches(names: DataFrame, *keep: str) -> DataFrame:
+    """(branch_raw, norm, best_key, score) by edit-distance similarity, and the columns named in ``keep``."""
+    norm = text.nested_branch_norm(F.col("branch_raw"))
     return (
-        names.select(F.col(col).alias("branch_raw"), norm.alias("norm"))
-        .select("branch_raw", "norm", places.best_place(F.col("norm")).alias("b"))
-        .select("branch_raw", "norm", "b.best_key", "b.score")
+        names.select("branch_raw", norm.alias("norm"), *keep)
+        .select("branch_raw", "norm", places.best_place(F.col("norm")).alias("b"), *keep)
+        .select("branch_raw", "norm", "b.best_key", "b.score", *keep)
     )
 
 
-def nested_places(names: DataFrame, col: str = "branch_raw", min_similarity: float = 0.0) -> DataFrame:
-    """(branch_raw, norm, best_key, score, city, region, rule)."""
-    m = nested_matches(names, col)
+def nested_places(names: DataFrame, *keep: str, min_similarity: float = 0.0) -> DataFrame:
+    """(branch_raw, norm, best_key, score, city, region, rule), and the columns named in ``keep``."""
+    m = nested_matches(names, *keep)
     s = places.standardise(F.col("norm"), F.col("score"), F.col("best_key"), min_similarity)
     return m.withColumn("s", s).select(
-        "branch_raw", "norm", "best_key", "score", "s.city", "s.region", "s.rule"
+        "branch_raw", "norm", "best_key", "score", "s.city", "s.region", "s.rule", *keep
     )
 
 
