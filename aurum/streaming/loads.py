@@ -115,8 +115,9 @@ def stream_reply_ingest(spark: SparkSession, source_path: str, root: str) -> Non
     replaces an earlier choice.  Each batch appends its updated rows, tagged
     with the batch id, to ``<root>/choices``; readers keep the latest batch
     per day.  The state holds no reply bodies.  Failed replies go to
-    ``<root>/quarantine``, each id once, through the file sink, which commits
-    each batch exactly once.
+    ``<root>/quarantine`` through the file sink, which commits each batch
+    exactly once.  A reply that is delivered twice stands there twice, so no
+    state has to remember ids; ``quarantined`` reads each once.
     """
     checked = R.with_checks(stream_files(spark, source_path, S.REPLIES))
     chosen = F.when(F.col("good"), F.struct("fetched_at", "reply_id"))
@@ -138,7 +139,6 @@ def stream_reply_ingest(spark: SparkSession, source_path: str, root: str) -> Non
     )
     q2 = (
         R.quarantine(checked)
-        .dropDuplicates(["reply_id"])
         .writeStream.format("parquet")
         .option("path", f"{root}/quarantine")
         .option("checkpointLocation", f"{root}/_state/quarantine")
@@ -149,6 +149,11 @@ def stream_reply_ingest(spark: SparkSession, source_path: str, root: str) -> Non
     q2.awaitTermination()
 
 
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """Failed replies of the ingest, each id once."""
+    return spark.read.parquet(f"{root}/quarantine").dropDuplicates(["reply_id"])
+
+
 def current_choices(spark: SparkSession, root: str) -> DataFrame:
     """Latest state row per (endpoint, requested day)."""
     c = spark.read.schema(CHOICE).parquet(f"{root}/choices")

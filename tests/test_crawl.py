@@ -14,6 +14,7 @@ from aurum import schemas as S
 from aurum.operators import replies as R
 from aurum.plans import crawl
 from aurum.sources.tables import Tables
+from aurum.streaming import loads as streaming
 
 
 def _text(v):
@@ -129,6 +130,12 @@ def test_crawl_over_a_log_without_days(spark, log_without_days):
     assert jobs.record_json_append(spark, folder).count() == 2 * n  # each record once
 
 
+def test_failed_replies_of_the_stream_are_read_once(spark, small):
+    t, root = Tables(spark, small), tempfile.mkdtemp(prefix="ingest-")
+    streaming.stream_reply_ingest(spark, t.path("service_replies"), root)
+    assert _bag(streaming.quarantined(spark, root)) == _bag(jobs.reply_quarantine(spark, small)) != Counter()
+
+
 def test_runs_read_the_log_of_days_and_not_earlier_records(spark, monkeypatch):
     log, end = _log(spark), dt.date(2024, 3, 6)
     store = crawl.CrawlStore(spark, tempfile.mkdtemp(prefix="crawl-"))
