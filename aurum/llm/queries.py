@@ -64,7 +64,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a subword lattice, beside word frequencies."""
     out = scoring.score_texts(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), fold(7) != 2)
-    return out.select(F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return out.select(F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "mixed_score")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

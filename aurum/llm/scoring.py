@@ -7,10 +7,11 @@ space, so a text's score is the sum over its words and the end, and each
 distinct word of the corpus is scored once.
 
 Pieces and their first scores come from an existing vocabulary.  One round of
-expected counts over the training texts fits the scores to the corpus.  Words
-seen in training are whole pieces of their own: each gives up a part of its
-count, and the sum of these parts is the weight of the paths over subwords.  A
-plain word-frequency score is returned beside.
+expected counts over the training texts fits the scores to the corpus.
+
+Two scores are returned beside.  One is plain word frequency.  The other mixes
+both: a word seen in training also counts as a whole, less a part of its count,
+and the sum of these parts is the weight of the paths over subwords.
 
 Scores of the most frequent words, at most ``SHARED_WORDS``, go to every
 executor.  The rest are joined by hash; each of them is rare, so no key is hot.
@@ -18,8 +19,10 @@ executor.  The rest are joined by hash; each of them is rare, so no key is hot.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ SHARED_WORDS = 1 << 19
 _START = "▁".encode()
 _FILTER = 1 << 22
 _LATTICE_BYTES = 1 << 17
+#: Longer words, in bytes, are taken one by one, and their pieces a part at a time.
+LONG_WORD, _PART = 256, 1 << 14
 #: Part of a word's count that goes to the subword paths.
 DISCOUNT = 0.75
 
@@ -70,11 +75,21 @@ class Pieces:
         return keys[order], order, seen, int(size.max())
 
 
+def _matches(sums: tuple, start: np.ndarray, end: np.ndarray, table: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Which slices are pieces, and the piece of each."""
+    keys, piece, seen, _ = table
+    own = slice_hash(sums, start, end)
+    hit = np.flatnonzero(seen[own & np.uint64(_FILTER - 1)])
+    place = np.minimum(np.searchsorted(keys, own[hit]), len(keys) - 1)
+    same = keys[place] == own[hit]
+    return hit[same], piece[place[same]]
+
+
 class Lattice:
     """All pieces within a few words, by the byte where they end and their length."""
 
     def __init__(self, words: list[bytes], table: tuple[np.ndarray, np.ndarray, np.ndarray, int]):
-        keys, piece, seen, longest = table
+        longest = table[-1]
         data = np.frombuffer(b"".join(_START + w for w in words), np.uint8)
         size = np.array([len(w) + len(_START) for w in words])
         self.last = np.cumsum(size) - 1
@@ -85,12 +100,8 @@ class Lattice:
         self.piece = np.full((min(longest, int(size.max())), len(data)), -1, np.int32)
         for k in range(1, len(self.piece) + 1):
             at = np.flatnonzero(self.depth >= k - 1)
-            own = slice_hash(sums, at + 1 - k, at + 1)
-            hit = seen[own & np.uint64(_FILTER - 1)]
-            at, own = at[hit], own[hit]
-            place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            hit = keys[place] == own
-            self.piece[k - 1, at[hit]] = piece[place[hit]]
+            hit, piece = _matches(sums, at + 1 - k, at + 1, table)
+            self.piece[k - 1, at[hit]] = piece
         order = np.argsort(self.depth, kind="stable")
         self.by_depth = np.split(order, np.cumsum(np.bincount(self.depth))[:-1])
 
@@ -129,6 +140,75 @@ class Lattice:
         return np.bincount(own, use, len(score))
 
 
+class LongWord:
+    """The same sums for one word of any length, such as an encoded file."""
+
+    def __init__(self, word: bytes, table: tuple[np.ndarray, np.ndarray, np.ndarray, int]):
+        self.data, self.table = np.frombuffer(_START + word, np.uint8), table
+
+    def _pieces(self, a: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of the pieces that end in the part after byte ``a``, by end."""
+        b, first = min(a + _PART, len(self.data)), max(a - self.table[-1], 0)
+        sums, found = running_sum(self.data[first:b]), []
+        for k in range(1, self.table[-1] + 1):
+            end = np.arange(max(a + 1, k), b + 1)
+            hit, piece = _matches(sums, end - k - first, end - first, self.table)
+            found.append((end[hit] - k, end[hit], piece))
+        start, end, piece = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(end, kind="stable")
+        return start[order], end[order], piece[order]
+
+    @staticmethod
+    def _follow(out: array, source: np.ndarray, target: np.ndarray, score: np.ndarray) -> None:
+        for s, t, x in zip(source.tolist(), target.tolist(), score.tolist()):
+            x, known = x + out[s], out[t]
+            out[t] = (x if x > known else known) + log1p(exp(-abs(x - known)))
+
+    def forward(self, score: np.ndarray) -> array:
+        """Log probability of the first 0, 1, ... bytes."""
+        out = array("d", [-np.inf]) * (len(self.data) + 1)
+        out[0] = 0.0
+        for a in range(0, len(self.data), _PART):
+            start, end, piece = self._pieces(a)
+            self._follow(out, start, end, score[piece])
+        return out
+
+    def expected(self, score: np.ndarray, count: float) -> np.ndarray:
+        """How often each piece is used, over all segmentations of ``count`` copies."""
+        ahead, total = np.frombuffer(self.forward(score)), np.zeros(len(score))
+        after = array("d", [-np.inf]) * len(ahead)
+        after[-1] = 0.0
+        for a in reversed(range(0, len(self.data), _PART)):
+            start, end, piece = self._pieces(a)
+            self._follow(after, end[::-1], start[::-1], score[piece[::-1]])
+            use = np.exp(ahead[start] + score[piece] + np.frombuffer(after)[end] - ahead[-1]) * count
+            total += np.bincount(piece, use, len(score))
+        return total
+
+
+def word_scores(words: list[bytes], score: np.ndarray, table: tuple) -> np.ndarray:
+    """Log probability of each word over all its segmentations."""
+    long = np.array([len(w) > LONG_WORD for w in words])
+    out = np.empty(len(words))
+    if not long.all():
+        lattice = Lattice([w for w, apart in zip(words, long) if not apart], table)
+        out[~long] = lattice.forward(score)[lattice.last]
+    for i in np.flatnonzero(long):
+        out[i] = LongWord(words[i], table).forward(score)[-1]
+    return out
+
+
+def piece_uses(words: list[bytes], count: np.ndarray, score: np.ndarray, table: tuple) -> np.ndarray:
+    """How often each piece is used, over all segmentations of ``count`` copies of each word."""
+    long = np.array([len(w) > LONG_WORD for w in words])
+    total = np.zeros(len(score))
+    if not long.all():
+        total += Lattice([w for w, apart in zip(words, long) if not apart], table).expected(score, count[~long])
+    for i in np.flatnonzero(long):
+        total += LongWord(words[i], table).expected(score, count[i])
+    return total
+
+
 def _word_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     for a, b in blocks(batch.column(0), _LATTICE_BYTES):
         part = batch.slice(a, b - a)
@@ -151,7 +231,7 @@ def _expected(shared):
         total = np.zeros(len(pieces.pieces))
         for batch in batches:
             for part, words in _word_blocks(batch):
-                total += Lattice(words, table).expected(pieces.score, part.column(1).to_numpy())
+                total += piece_uses(words, part.column(1).to_numpy(), pieces.score, table)
         own = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total[own])], ["piece", "n"])
 
@@ -159,25 +239,29 @@ def _expected(shared):
 
 
 def _score_words(shared, total: int, subwords: float):
-    """Log probability of each word; ``subwords`` is the weight of all subword paths among ``total`` tokens."""
+    """Log probability of each word over its pieces, and mixed with its count among ``total`` tokens.
+
+    ``subwords`` is the weight that all subword paths have in the mixture.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, table = shared.value
         for batch in batches:
             for part, words in _word_blocks(batch):
-                lattice = Lattice(words, table)
+                score = word_scores(words, pieces.score, table)
                 key = Words(part.column(0), WHITE_SPACE).hash.view(np.int64)
                 whole = np.maximum(part.column(2).to_numpy() - DISCOUNT, 0)
                 with np.errstate(divide="ignore"):
-                    score = np.logaddexp(np.log(whole), np.log(subwords) + lattice.forward(pieces.score)[lattice.last]) - np.log(total)
-                yield pa.RecordBatch.from_arrays([pa.array(key), part.column(1), part.column(2), pa.array(score)], ["key", "n", "known", "score"])
+                    mixed = np.logaddexp(np.log(whole), np.log(subwords) + score) - np.log(total)
+                columns = [pa.array(key), part.column(1), part.column(2), pa.array(score), pa.array(mixed)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "n", "known", "score", "mixed"])
 
     return run
 
 
 def _score_texts(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, known, score = shared.value
+        keys, known, score, mixed = shared.value
         for batch in batches:
             for a, b in blocks(batch.column(1)):
                 part = batch.slice(a, b - a)
@@ -186,14 +270,14 @@ def _score_texts(shared):
                 own, back = np.unique(words.hash.view(np.int64), return_inverse=True)
                 at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
                 hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-                values = np.zeros((3, len(own)))
-                values[:, hit] = np.log10(known[at[hit]] + 1), known[at[hit]] > 0, score[at[hit]]
-                base, seen, lattice = (np.bincount(doc, v[back], len(part)) for v in values)
+                values = np.zeros((4, len(own)))
+                values[:, hit] = np.log10(known[at[hit]] + 1), known[at[hit]] > 0, score[at[hit]], mixed[at[hit]]
+                base, seen, *scores = (np.bincount(doc, v[back], len(part)) for v in values)
                 rare = ~hit[back]
                 cut = np.append(0, np.cumsum(np.bincount(doc[rare], minlength=len(part)))).astype(np.int32)
                 rest = pa.ListArray.from_arrays(cut, own[back[rare]])
-                columns = [part.column(0), part.column(2), pa.array(words.count), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(lattice), rest]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "learn", "words", "seen", "base", "lattice", "rest"])
+                columns = [part.column(0), part.column(2), pa.array(words.count), pa.array(seen.astype(np.int64)), pa.array(base), *map(pa.array, scores), rest]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "learn", "words", "seen", "base", "score", "mixed", "rest"])
 
     return run
 
@@ -218,10 +302,12 @@ def least_shared(words: DataFrame) -> int:
 def score_texts(docs: DataFrame, vocabulary: str, learn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores of all rows, learned from those where the column ``learn`` is true.
 
-    Returns id, learn, n_tokens, n_known, train_tokens, base_score and score,
-    both in log10.  Tokens are the lower-cased words and one end.  The base
-    score gives each token (count + 1) / (tokens + distinct tokens + 1) of the
-    training rows.  Null and empty texts consist of the end only.
+    Returns id, learn, n_tokens, n_known, train_tokens, base_score, score and
+    mixed_score, all three in log10.  Tokens are the lower-cased words and one
+    end.  The base score gives each token (count + 1) / (tokens + distinct
+    tokens + 1) of the training rows.  For ``score``, a text goes on or ends
+    after each word as often as in training, and each word has the probability
+    of all its segmentations.  Null and empty texts consist of the end only.
     """
     spark = docs.sparkSession
     send = spark.sparkContext.broadcast
@@ -241,22 +327,24 @@ def score_texts(docs: DataFrame, vocabulary: str, learn, id_col: str = "doc_id",
     pieces = Pieces(pieces.pieces, np.log(count / count.sum()))
 
     mass, subwords = total + 2, DISCOUNT * (distinct - (texts > 0)) + 1
-    end = float(np.log10((texts + 1) / mass))
-    scored = stage(words.mapInArrow(_score_words(send((pieces, table)), mass, subwords), "key long, n long, known long, score double"))
+    end, goes_on = float(np.log10((texts + 1) / mass)), float(np.log10((mass - texts - 1) / mass))
+    scored = stage(words.mapInArrow(_score_words(send((pieces, table)), mass, subwords), "key long, n long, known long, score double, mixed double"))
     least = least_shared(scored)
-    shared = scored.filter(F.col("n") >= least).select("key", "known", "score").toArrow().sort_by("key")
+    shared = scored.filter(F.col("n") >= least).drop("n").toArrow().sort_by("key")
     columns = tuple(c.to_numpy() for c in shared.columns)
-    schema = "id long, learn boolean, words long, seen long, base double, lattice double, rest array<long>"
+    schema = "id long, learn boolean, words long, seen long, base double, score double, mixed double, rest array<long>"
     found = stage(rows.select("id", "text", "learn").mapInArrow(_score_texts(send(columns)), schema).withColumn("row", F.monotonically_increasing_id()))
     rest = found.select("row", F.explode("rest").alias("key")).join(scored.filter(F.col("n") < least), "key")
     rest = rest.groupBy("row").agg(
-        F.sum(F.log10(F.col("known") + 1)).alias("more_base"), F.sum((F.col("known") > 0).cast("long")).alias("more_seen"), F.sum("score").alias("more_lattice")
+        F.sum(F.log10(F.col("known") + 1)).alias("more_base"), F.sum((F.col("known") > 0).cast("long")).alias("more_seen"),
+        F.sum("score").alias("more_score"), F.sum("mixed").alias("more_mixed"),
     )
-    both = found.drop("rest").join(rest, "row", "left").fillna(0, ["more_base", "more_seen", "more_lattice"])
+    both = found.drop("rest").join(rest, "row", "left").fillna(0, ["more_base", "more_seen", "more_score", "more_mixed"])
     tokens = F.col("words") + 1
     base = F.col("base") + F.col("more_base") + float(np.log10(texts + 1)) - tokens * float(np.log10(total + distinct + 1))
-    score = (F.col("lattice") + F.col("more_lattice")) / float(np.log(10)) + end
+    log10 = lambda name: (F.col(name) + F.col(f"more_{name}")) / float(np.log(10))
     return both.select(
         "id", "learn", tokens.alias("n_tokens"), (F.col("seen") + F.col("more_seen") + int(texts > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (log10("score") + F.col("words") * goes_on + end).alias("score"), (log10("mixed") + end).alias("mixed_score"),
     )

@@ -294,6 +294,19 @@ def test_lattice_sums_all_segmentations():
     assert used @ np.array([len(p) for p in pieces]) == pytest.approx(len("▁abcab".encode()))
 
 
+def test_long_words_have_the_same_sums(monkeypatch):
+    pieces = sorted([bytes([i]) for i in range(256)] + ["▁a".encode(), b"ab", b"bc", b"abc", b"cabca"])
+    score = np.log(np.random.default_rng(3).dirichlet(np.ones(len(pieces))))
+    table, count = scoring.Pieces(pieces, score).table(), np.array([2, 1, 3])
+    words = [b"ab", bytes(random.choices(b"abc", k=400)), bytes(random.choices(b"abc", k=90))]
+    sums = []
+    for longest, part in ((1000, 1), (80, 7), (0, 1000)):
+        monkeypatch.setattr(scoring, "LONG_WORD", longest)
+        monkeypatch.setattr(scoring, "_PART", part)
+        sums.append([*scoring.word_scores(words, score, table), *scoring.piece_uses(words, count, score, table)])
+    assert sums[1] == pytest.approx(sums[0]) and sums[2] == pytest.approx(sums[0])
+
+
 @pytest.mark.parametrize("shared", [1 << 19, 20])
 def test_text_scores(docs, no_docs, monkeypatch, shared):
     monkeypatch.setattr(scoring, "SHARED_WORDS", shared)
@@ -304,7 +317,11 @@ def test_text_scores(docs, no_docs, monkeypatch, shared):
     want = Counter((i, len(lower(t).split()) + 1, round(sum(np.log10((count[w] + 1) / (n + len(count) + 1)) for w in lower(t).split() + [None]), 4)) for i, t in ROWS)
     got = scoring.score_texts(docs, path, F.col("doc_id") % 2 == 0).collect()
     assert Counter((r.id, r.n_tokens, round(r.base_score, 4)) for r in got) == want
-    assert all(r.score < 0 and r.train_tokens == n for r in got)
+    assert all(r.score < 0 and r.mixed_score < 0 and r.train_tokens == n for r in got)
+    # A text without words is an end only.
+    by_text = {t: r for t, r in ((dict(ROWS).get(r.id), r) for r in got) if t}
+    ends = {round(r.score, 9) for r in got if r.n_tokens == 1}
+    assert len(ends) == 1 and by_text["word"].score == by_text["Word"].score < ends.pop()
     assert scoring.score_texts(no_docs, path, F.lit(True)).count() == 0
 
 
