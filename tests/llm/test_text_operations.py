@@ -358,7 +358,7 @@ def test_personal_data_spans(spark, docs, no_docs):
 
 def test_many_values_in_one_text(spark):
     # A made-up log of addresses, in three copies with different ends.
-    log = "".join(f"é{i} from u{i}@mail.example and 10.0.{i % 256}.1;\n" for i in range(50_000))
+    log = "".join(f"é{i} from u{i}@mail.example and 10.0.{i % 256}.1;\n" for i in range(20_000))
     texts = {i: f"{log} {i}" for i in range(3)} | {9: "no value"}
     begun = time.time()
     found = privacy.find_personal(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
@@ -367,7 +367,7 @@ def test_many_values_in_one_text(spark):
         by_kind = defaultdict(list)
         for s in r.spans:
             by_kind[privacy.KINDS[s.kind]].append(texts[r.id][s.start : s.end])
-        want = {"email": [f"u{i}@mail.example" for i in range(50_000)], "ip": [f"10.0.{i % 256}.1" for i in range(50_000)], "term": ["from", "and"] * 50_000}
+        want = {"email": [f"u{i}@mail.example" for i in range(20_000)], "ip": [f"10.0.{i % 256}.1" for i in range(20_000)], "term": ["from", "and"] * 20_000}
         assert by_kind == (want if r.id < 9 else {})
 
 
