@@ -45,6 +45,32 @@ def test_similar_names_are_all_found(spark):
     assert all((r["rows_a"], r["rows_b"]) == (len(a), len(b)) and r["similarity"] == pytest.approx(want[a, b]) for (a, b), r in got.items())
 
 
+def test_long_names_are_compared_in_blocks(spark):
+    # Made-up names from few words, so that nearly all share their pairs of characters.
+    rng = random.Random(5)
+    words = "kios tầng trệt giao khu dãy lô".split()
+    texts = {"x" * 50, "x" * 64, "x" * 65, "x" * 90}
+    for k in range(25):
+        name = f"vàng {k % 2} " + " ".join(rng.choices(words, k=rng.randint(12, 40)))
+        texts |= {name, name[:-9], "".join(c for c in name if c.isdigit() or rng.random() < 0.8)}
+    digits = lambda x: [c for c in x if c.isdigit()]
+    want = {
+        (a, b): s for a in texts for b in texts
+        if a < b and digits(a) == digits(b) and (s := 1 - edits(a, b) / max(len(a), len(b))) >= 0.75
+    }
+    df = spark.createDataFrame([(x, len(x)) for x in texts], "name string, rows long")
+    got = names.similar_names(df, block=7).collect()
+    assert {(r["name_a"], r["name_b"]): r["similarity"] for r in got} == pytest.approx(want) and len(got) == len(want) > 50
+
+
+def test_edit_distance_stops_at_its_limit():
+    rng = random.Random(6)
+    for _ in range(300):
+        a, b = ("".join(rng.choices("abé", k=rng.randint(0, 80))) for _ in range(2))
+        assert names.edit_distance(a, b, edits(a, b)) == edits(a, b)
+        assert names.edit_distance(a, b, edits(a, b) - 1) is None
+
+
 @pytest.fixture(scope="module")
 def accepted(spark, small):
     return [(load, r.asDict()) for load, job in (("flat", jobs.flat_accept), ("nested", jobs.nested_accept)) for r in job(spark, small).collect()]
