@@ -152,3 +152,15 @@ def test_fetch_log_reports(spark):
 
 def test_nested_stream_loads_each_point_once(spark, small):
     assert bag(jobs.resumable_nested_load(spark, small)) == bag(jobs.nested_star_load(spark, small))
+
+
+def test_place_rules_run_once_per_branch_text(spark, tmp_path):
+    flat = [("01/02/2024", "SJC", "1,000", "1,100", {"BranchName": b}) for b in ("TPHCM", "Hà Nội", "zzz", "zzz", None)]
+    spark.createDataFrame(flat, S.FLAT).write.parquet(f"{tmp_path}/price_records.parquet")
+    point = {"gia_mua": "1.000", "gia_ban": "1.100", "updated_at": None}
+    docs = [("20240201", {"locations": [{"name": "####", "gold_type": [{"name": "x", "data": [point, point]}]}]})]
+    spark.createDataFrame(docs, S.NESTED).write.parquet(f"{tmp_path}/price_docs.parquet")
+    differ = jobs.branch_rule_disagreement(spark, str(tmp_path))
+    assert "TPHCM" in {r["branch_raw"] for r in differ.collect()}
+    for df in (differ,):  # the rules have run; nothing is left of them to do per row
+        assert "levenshtein" not in df._jdf.queryExecution().optimizedPlan().toString()
