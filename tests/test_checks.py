@@ -160,7 +160,8 @@ def test_place_rules_run_once_per_branch_text(spark, tmp_path):
     point = {"gia_mua": "1.000", "gia_ban": "1.100", "updated_at": None}
     docs = [("20240201", {"locations": [{"name": "####", "gold_type": [{"name": "x", "data": [point, point]}]}]})]
     spark.createDataFrame(docs, S.NESTED).write.parquet(f"{tmp_path}/price_docs.parquet")
-    differ = jobs.branch_rule_disagreement(spark, str(tmp_path))
+    differ, unmatched = jobs.branch_rule_disagreement(spark, str(tmp_path)), jobs.unmatched_branch_report(spark, str(tmp_path))
     assert "TPHCM" in {r["branch_raw"] for r in differ.collect()}
-    for df in (differ,):  # the rules have run; nothing is left of them to do per row
+    assert bag(unmatched) == {("flat", "zzz", "Unknown", 2): 1, ("flat", None, "Unknown", 1): 1, ("nested", "####", "Unknown", 2): 1}
+    for df in (differ, unmatched):  # the rules have run; nothing is left of them to do per row
         assert "levenshtein" not in df._jdf.queryExecution().optimizedPlan().toString()
