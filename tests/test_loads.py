@@ -17,6 +17,7 @@ from aurum import schemas as S
 from aurum.plans import corrections, loads
 from aurum.plans.warehouse import Warehouse
 from aurum.sinks import records as record_files
+from aurum.sources import tables
 from aurum.sources.tables import Tables
 from aurum.streaming import loads as streaming
 
@@ -295,6 +296,19 @@ def test_load_from_json_array_files(spark, small):
         loads.json_file_load(wh, f"{root}/flat", f"{root}/nested")
 
 
+def test_json_array_is_read_in_small_parts():
+    # Made-up values with brackets, quotes and commas inside strings.
+    rows = [{"a": f'x{{[",\\{k}', "b": [[k], {"c": "]"}]} for k in range(50)] + ["]", "[", ",", 7]
+    dense = "[" + "\n,".join(map(json.dumps, rows)) + "\n]\n"
+    for text in (json.dumps(rows, indent=2), json.dumps(rows), dense, "[\n" + ",\n".join(map(json.dumps, rows)) + "]", "[\n\n]"):
+        parts = list(tables.array_parts(text.split("\n"), size=100))
+        assert [x for p in parts for x in json.loads(p)] == json.loads(text)
+        assert text.count("\n") < 9 or max(map(len, parts)) < 300
+    for wrong in ("", "{}", "[1\n2]", "[1,\n,2]", "[,\n1]", "[1,\n]", "[1,\n2", "[1\n,"):
+        with pytest.raises(ValueError, match="MALFORMED|delimiter|Expecting"):
+            [json.loads(p) for p in tables.array_parts(wrong.split("\n"), size=1)]
+
+
 def test_merged_products_keep_all_facts(spark, small):
     wh, _ = jobs.run_full_load(spark, small)
     before, members = wh.star().collect(), [r.type_name for r in wh.dim("type").collect()]
