@@ -309,6 +309,21 @@ def test_json_array_is_read_in_small_parts():
             [json.loads(p) for p in tables.array_parts(wrong.split("\n"), size=1)]
 
 
+def test_loads_parse_each_row_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(price):
+        seen.add(1)
+        return price
+
+    rows = [("01/02/2024", "SJC", "1,000", "1,100" if k % 2 else "n/a", {"TypeName": "x", "BranchName": "Hue"}) for k in range(40)]
+    raw = spark.createDataFrame(rows, S.FLAT).withColumn("buy", F.udf(counted, "string")("buy"))
+    wh = Warehouse(spark, str(tmp_path))
+    result = loads.flat_load(wh, raw)
+    assert {r.outcome: r.n for r in result.report.collect()} == {"accepted": 20, "bad_price": 20}
+    assert seen.value == len(rows)
+
+
 def test_merged_products_keep_all_facts(spark, small):
     wh, _ = jobs.run_full_load(spark, small)
     before, members = wh.star().collect(), [r.type_name for r in wh.dim("type").collect()]
