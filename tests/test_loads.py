@@ -324,6 +324,24 @@ def test_loads_parse_each_row_once(spark, tmp_path):
     assert seen.value == len(rows)
 
 
+def test_keys_of_a_load_are_found_in_one_pass(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        seen.add(1)
+        return name
+
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = [(days[k % 2], 12, None if k % 3 else "ring", None if k % 5 else "Hue") for k in range(60)]
+    accepted = spark.createDataFrame(rows, "date_time date, hour int, type_name string, branch_name string")
+    accepted = accepted.withColumn("type_name", F.udf(counted, "string")("type_name"))
+    keys = loads.stage_keys(Warehouse(spark, str(tmp_path)), accepted)
+    assert _bag(keys.types) == Counter([(None,), ("ring",)])
+    assert _bag(keys.branches) == Counter([(None,), ("Hue",)])
+    assert _bag(keys.times) == Counter((d, 12) for d in days)
+    assert seen.value == len(rows)
+
+
 def test_merged_products_keep_all_facts(spark, small):
     wh, _ = jobs.run_full_load(spark, small)
     before, members = wh.star().collect(), [r.type_name for r in wh.dim("type").collect()]

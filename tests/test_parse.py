@@ -77,16 +77,16 @@ def nested_vnd_ref(s):
 
 # Odd texts made up for the tests: dirty prices, impossible days and times.
 PRICES = ["82,500", " 82,500 ", "82.500", "", "n/a", "Liên hệ", "-5", "1e3", "\t7\n", "1.2.3", ".5", "5.", None,
-          "+3", "0", "٣"]
+          "+3", "0", "٣", "\x00 1,5 \x1f", "1 2", "\u00a07", "1d", "NaN", "0x1p3", "7\n\n"]
 FLAT_DAYS = ["31/04/2024", "29/02/2023", "31/02/2024", "32/01/2025", "15/13/2023", "1/2/2025", "2024-01-05",
-             "05/01/2024 ", "00/01/2024", "", "  ", "01/01/0000", None, "29/02/2024"]
+             "05/01/2024 ", "00/01/2024", "", "  ", "01/01/0000", None, "29/02/2024", "31/12/9999", "01/01/0001", "01/01/2024\n"]
 NESTED_DAYS = ["20220231", "20221301", "2022013", " 20220101", "2022-01-01", "20220100", "20220132", "",
                "00010101", None, "20240229"]
 HOURS = ["01/02/2024 24:00:00", "01/02/2024 24:30:00", "31/02/2024 10:11:12", "01/02/2024 9:00:00",
          "01/02/2024 25:00:00", "01/02/2024 99:00:00", "01/02/2024 10:61:00", "01/02/2024 10:00:00x", "",
          None, "not a time", "00/02/2024 10:00:00", "01/13/2024 10:00:00", "01/02/2024 23:59:59"]
 NESTED_PRICES = ["82.500", "82,500", "66.1", "", "-5", "abc", "\t1", "0", "12345678901234567890",
-                 "9223372036854775", "9223372036854776", "1 234", None]
+                 "9223372036854775", "9223372036854776", "1 234", None, ". ,", " 7.", "7\n", "+7"]
 
 
 def _one(spark, values, expr):
