@@ -342,6 +342,19 @@ def test_keys_of_a_load_are_found_in_one_pass(spark, tmp_path):
     assert seen.value == len(rows)
 
 
+def test_guard_stores_no_copy_of_the_facts(spark, tmp_path):
+    def quote(buy):
+        return ("01/02/2024", "SJC", buy, "1,100", {"TypeName": None, "BranchName": None})
+
+    wh = Warehouse(spark, str(tmp_path))
+    # A quote that stands twice in one load stays twice; -0 and 0 are one price.
+    for prices in (["1,000", "1,000", "0"], ["1,000", "-0", "2,000"]):
+        loads.flat_load(wh, spark.createDataFrame([quote(b) for b in prices], S.FLAT), loads.LoadOptions(dedupe=True))
+    assert sorted(r.buy_price for r in wh.facts().collect()) == [0, 1e6, 1e6, 2e6]
+    staged = [spark.read.parquet(str(p)) for p in tmp_path.glob("staging/*/*")]
+    assert staged and not any("load_id" in df.columns for df in staged)
+
+
 def test_merged_products_keep_all_facts(spark, small):
     wh, _ = jobs.run_full_load(spark, small)
     before, members = wh.star().collect(), [r.type_name for r in wh.dim("type").collect()]
