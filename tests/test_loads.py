@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import threading
 import unicodedata
 from collections import Counter
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aurum import jobs
 from aurum import schemas as S
+from aurum.operators import flat, nested
 from aurum.plans import corrections, loads
 from aurum.plans.warehouse import Warehouse
 from aurum.sinks import records as record_files
@@ -372,3 +374,14 @@ def test_merged_products_keep_all_facts(spark, small):
     assert _bag(reopened.star(), ["type_name", *rest]) == want
     loads.flat_load(reopened, Tables(spark, small).flat())  # later loads append to the rewritten facts
     assert reopened.star().count() == len(before) + jobs.flat_accept(spark, small).count()
+
+
+def test_both_feeds_are_checked_at_the_same_time(spark, small, monkeypatch):
+    met = threading.Barrier(2, timeout=60)
+    for feed in (flat, nested):
+        monkeypatch.setattr(feed, "validate", lambda rows, validate=feed.validate: (met.wait(), validate(rows))[1])
+    t = Tables(spark, small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    loads.prepare_full(wh, t.flat(), t.nested())
+    # Another reader finds the versions that the log names, two of each dimension.
+    assert {n: Warehouse(spark, wh.root).version(n) for n in S.DIM_SCHEMAS} == dict.fromkeys(S.DIM_SCHEMAS, 2)
