@@ -385,3 +385,11 @@ def test_both_feeds_are_checked_at_the_same_time(spark, small, monkeypatch):
     loads.prepare_full(wh, t.flat(), t.nested())
     # Another reader finds the versions that the log names, two of each dimension.
     assert {n: Warehouse(spark, wh.root).version(n) for n in S.DIM_SCHEMAS} == dict.fromkeys(S.DIM_SCHEMAS, 2)
+
+
+def test_record_ids_are_stored_only_for_loads_that_keep_them(spark, small):
+    t = Tables(spark, small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), seed=t.dim_paths())
+    assert loads.prepare_flat(wh, t.flat()).accepted.filter("record_id is not null").isEmpty()
+    kept = loads.prepare_flat(wh, t.flat(), keep=["record_id"]).facts
+    assert _bag(kept, ["record_id"]) == _bag(flat.accepted(flat.validate(t.flat())), ["record_id"])
