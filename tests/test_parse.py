@@ -86,7 +86,12 @@ HOURS = ["01/02/2024 24:00:00", "01/02/2024 24:30:00", "31/02/2024 10:11:12", "0
          "01/02/2024 25:00:00", "01/02/2024 99:00:00", "01/02/2024 10:61:00", "01/02/2024 10:00:00x", "",
          None, "not a time", "00/02/2024 10:00:00", "01/13/2024 10:00:00", "01/02/2024 23:59:59"]
 NESTED_PRICES = ["82.500", "82,500", "66.1", "", "-5", "abc", "\t1", "0", "12345678901234567890",
-                 "9223372036854775", "9223372036854776", "1 234", None, ". ,", " 7.", "7\n", "+7"]
+                 "9223372036854775", "9223372036854776", "1 234", None, ". ,", " 7.", "7\n", "+7",
+                 "007", "-0", "7\x7f", "\uff17"]
+
+
+# Whole numbers in odd forms, and texts that only look like them.
+WHOLE_PRICES = ["0", "-0", "007", "+5", "-12,500", "9,007,199,254,740,993", "9223372036854775808", "12\x7f", "\u200312", "\uff17"]
 
 
 def _one(spark, values, expr):
@@ -96,6 +101,7 @@ def _one(spark, values, expr):
 
 def test_flat_price(spark):
     assert _one(spark, PRICES, parse.flat_price) == [flat_price_ref(v) for v in PRICES]
+    assert _one(spark, WHOLE_PRICES, parse.flat_price) == [flat_price_ref(v) for v in WHOLE_PRICES]
 
 
 def test_flat_date(spark):
