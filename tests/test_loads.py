@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aurum import jobs
 from aurum import schemas as S
-from aurum.operators import flat, nested
+from aurum.operators import dimensions, flat, nested
 from aurum.plans import corrections, loads
 from aurum.plans.warehouse import Warehouse
 from aurum.sinks import records as record_files
@@ -393,3 +393,30 @@ def test_record_ids_are_stored_only_for_loads_that_keep_them(spark, small):
     assert loads.prepare_flat(wh, t.flat()).accepted.filter("record_id is not null").isEmpty()
     kept = loads.prepare_flat(wh, t.flat(), keep=["record_id"]).facts
     assert _bag(kept, ["record_id"]) == _bag(flat.accepted(flat.validate(t.flat())), ["record_id"])
+
+
+def test_staged_tables_are_read_back_without_a_job(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    spark.sparkContext.setJobGroup("staging", "")
+    try:
+        staged = wh.stage("numbers", spark.range(3))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("staging")) == 1  # the write
+    assert staged.dtypes == [("id", "bigint")] and _bag(staged) == Counter([(0,), (1,), (2,)])
+
+
+def test_a_new_source_is_added_without_python_on_executors(spark, small):
+    dim = Tables(spark, small).dim("source")
+    added = dimensions.upsert_source(dim, True, "a new source", None, "its text", update=False)
+    assert "ExistingRDD" not in added._jdf.queryExecution().executedPlan().toString()
+    assert _bag(added) - _bag(dim) == Counter([(dimensions.max_id(dim) + 1, "a new source", None, "its text")])
+
+
+def test_flat_dimensions_do_not_wait_for_nested_rows(spark, small, monkeypatch):
+    published, publish, validate = threading.Event(), Warehouse.publish_dim, nested.validate
+    waited = []
+    monkeypatch.setattr(Warehouse, "publish_dim", lambda *args: (publish(*args), published.set())[0])
+    monkeypatch.setattr(nested, "validate", lambda rows: (waited.append(published.wait(timeout=60)), validate(rows))[1])
+    jobs.run_full_load(spark, small)
+    assert waited == [True]
