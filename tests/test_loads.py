@@ -420,3 +420,11 @@ def test_flat_dimensions_do_not_wait_for_nested_rows(spark, small, monkeypatch):
     monkeypatch.setattr(nested, "validate", lambda rows: (waited.append(published.wait(timeout=60)), validate(rows))[1])
     jobs.run_full_load(spark, small)
     assert waited == [True]
+
+
+def test_the_day_of_a_document_is_parsed_once_for_all_its_points(spark, small):
+    docs = Tables(spark, small).nested()
+    checked = nested.validate(nested.dated_points(docs))
+    assert _bag(checked) == _bag(nested.validate(nested.flatten(docs)))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate explode") < plan.index("last_day(")  # steps further down run earlier
